@@ -10,6 +10,8 @@ between them instead of shuffling again.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,6 @@ from vitals.operators.records import (
     project_sleep,
     sleep_hours,
 )
-from vitals.operators.store import latest_versions
 
 CYCLE_COLUMNS = (
     "subject_id",
@@ -94,41 +95,102 @@ def daily_type(name: str) -> str:
 # ---------------------------------------------------------------- versions
 
 
-def history_versions(landings):
-    """Per kind, the newest version of each record key.
+@dataclass(frozen=True)
+class KindFacts:
+    """Each kind projected to its typed daily columns (one row per landing or per chosen version)."""
+
+    cycles: DataFrame
+    sleeps: DataFrame | None
+    recoveries: DataFrame | None
+    workouts: DataFrame
+
+    def replace(self, **kw) -> "KindFacts":
+        d = dict(cycles=self.cycles, sleeps=self.sleeps, recoveries=self.recoveries, workouts=self.workouts)
+        d.update(kw)
+        return KindFacts(**d)
+
+
+def project_kinds(landings) -> KindFacts:
+    """Every landing projected to the typed columns the daily build reads.
+
+    Projecting before choosing versions keeps the shuffled rows narrow and
+    lets the Parquet scan skip nested fields nobody reads.
+    """
+    return KindFacts(
+        cycles=project_cycles(landings.cycle),
+        sleeps=sleep_facts(landings.sleep),
+        recoveries=project_recovery(landings.recovery),
+        workouts=project_workouts(landings.workout),
+    )
+
+
+def pick_version(df: DataFrame, key: str, order: Column) -> DataFrame:
+    """One row per (subject, key): the row with the greatest ``order``; NULL keys drop.
+
+    A grouped ``max_by`` combines partially before the shuffle, so a hot
+    subject never gathers in one task, and exact copies collapse.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy("subject_id", key)
+        .agg(F.max_by(row, order).alias("_v"))
+        .select("_v.*")
+    )
+
+
+def newest_first(time_col: str) -> Column:
+    """Version order: greatest known time (unknown last), then the latest landing."""
+    t = F.col(time_col)
+    return F.struct(t.isNotNull(), t, F.col("landed_at"), F.col("batch_id"), F.col("pos"))
+
+
+def latest_facts(p: KindFacts) -> KindFacts:
+    """The newest version of every record of every kind.
 
     Recovery rows without a cycle key have no record key; they are kept once
     per distinct landing so the date fallback can still use them.
     """
-    recovery = landings.recovery
-    keyless = distinct_landings(recovery.where(cycle_key(recovery).isNull()))
-    return landings.replace(
-        cycle=latest_versions("cycle", landings.cycle),
-        sleep=latest_versions("sleep", landings.sleep),
-        workout=latest_versions("workout", landings.workout),
-        recovery=latest_versions("recovery", recovery).unionByName(keyless, allowMissingColumns=True),
+    rec = p.recoveries
+    keyless = distinct_landings(rec.where(F.col("cycle_key").isNull()))
+    return KindFacts(
+        cycles=pick_version(p.cycles, "cycle_id", newest_first("updated_ts")),
+        sleeps=pick_version(p.sleeps, "sleep_id", newest_first("updated_ts")),
+        recoveries=pick_version(rec, "recovery_record_id", newest_first("updated_at")).unionByName(keyless),
+        workouts=pick_version(p.workouts, "workout_id", newest_first("updated_ts")),
     )
 
 
-def restrict_to_range(versions, start=None, end=None):
+def history_versions(landings) -> KindFacts:
+    return latest_facts(project_kinds(landings))
+
+
+def restrict_to_range(facts: KindFacts, start=None, end=None) -> KindFacts:
     """Keep each kind's rows whose own time lies in ``[start, end)``.
 
-    Cycles, sleeps and workouts use ``start``, recoveries ``created_at``.
+    Cycles, sleeps and workouts use their start, recoveries ``created_at``.
     Unparseable times drop only when a bound is set.
     """
     if start is None and end is None:
-        return versions
+        return facts
 
-    def keep(kind, df):
-        t = parse_utc(field(df, "created_at" if kind == "recovery" else "start", "string"))
+    def keep(df, col):
+        if df is None:
+            return None
+        t = F.col(col)
         cond = t.isNotNull()
         if start is not None:
-            cond = cond & (t >= F.lit(start).cast("timestamp"))
+            cond = cond & (t >= parse_utc(F.lit(start)))
         if end is not None:
-            cond = cond & (t < F.lit(end).cast("timestamp"))
+            cond = cond & (t < parse_utc(F.lit(end)))
         return df.where(cond)
 
-    return versions.map(keep)
+    return KindFacts(
+        cycles=keep(facts.cycles, "cycle_start"),
+        sleeps=keep(facts.sleeps, "sleep_start"),
+        recoveries=keep(facts.recoveries, "created_at"),
+        workouts=keep(facts.workouts, "start_ts"),
+    )
 
 
 # ------------------------------------------------------------ recovery side
@@ -141,7 +203,7 @@ def _recovery_struct(r: DataFrame, keyless: bool) -> Column:
 
 def recovery_by_cycle(recoveries: DataFrame) -> DataFrame:
     """One recovery per (subject, cycle key): greatest update time, unknown last, then greatest key."""
-    r = project_recovery(recoveries).where(F.col("cycle_key").isNotNull())
+    r = recoveries.where(F.col("cycle_key").isNotNull())
     order = F.struct(
         F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("recovery_record_id")
     )
@@ -152,7 +214,7 @@ def recovery_by_cycle(recoveries: DataFrame) -> DataFrame:
 
 def keyless_recoveries(recoveries: DataFrame) -> DataFrame:
     """Recoveries without a cycle key, dated by created_at, else updated_at."""
-    r = project_recovery(recoveries).where(F.col("cycle_key").isNull())
+    r = recoveries.where(F.col("cycle_key").isNull())
     return r.withColumn("date", utc_date(F.coalesce("created_at", "updated_at"))).where(
         F.col("date").isNotNull()
     )
@@ -188,7 +250,7 @@ def _sleep_struct() -> Column:
 
 
 def main_sleep_by_cycle(sleeps: DataFrame) -> DataFrame:
-    s = sleep_facts(sleeps).where(F.col("cycle_key").isNotNull())
+    s = sleeps.where(F.col("cycle_key").isNotNull())
     return s.groupBy("subject_id", F.col("cycle_key").alias("cycle_id")).agg(
         F.max_by(_sleep_struct(), main_sleep_order()).alias("sk")
     )
@@ -196,7 +258,7 @@ def main_sleep_by_cycle(sleeps: DataFrame) -> DataFrame:
 
 def keyless_sleeps(sleeps: DataFrame) -> DataFrame:
     """Sleeps without a cycle key, dated by start, else end."""
-    s = sleep_facts(sleeps).where(F.col("cycle_key").isNull())
+    s = sleeps.where(F.col("cycle_key").isNull())
     return s.withColumn("date", utc_date(F.coalesce("sleep_start", "sleep_end"))).where(
         F.col("date").isNotNull()
     )
@@ -211,7 +273,7 @@ def main_sleep_by_date(sleeps: DataFrame) -> DataFrame:
 
 
 def cycle_base(cycles: DataFrame) -> DataFrame:
-    return project_cycles(cycles).where(F.col("cycle_start").isNotNull()).select(*CYCLE_COLUMNS)
+    return cycles.where(F.col("cycle_start").isNotNull()).select(*CYCLE_COLUMNS)
 
 
 def cycle_facts(cycles: DataFrame, sleeps: DataFrame | None, recoveries: DataFrame | None) -> DataFrame:
@@ -268,8 +330,8 @@ def collapse_daily(facts: DataFrame, sum_cols=()) -> DataFrame:
 # ------------------------------------------------------------------ workouts
 
 
-def workout_rows(workouts: DataFrame) -> DataFrame:
-    """Workouts with a parseable start, with per-row strain, energy, duration and heart rates.
+def project_workouts(workouts: DataFrame) -> DataFrame:
+    """Workout landings with per-row strain, energy, duration and heart rates.
 
     Top-level strain, kilojoule and duration are used when present, else the
     score's values, else (for duration) the time between start and end.
@@ -277,8 +339,10 @@ def workout_rows(workouts: DataFrame) -> DataFrame:
     start = parse_utc(field(workouts, "start", "string"))
     end = parse_utc(field(workouts, "end", "string"))
     return workouts.select(
+        *[F.col(c) for c in ("batch_id", "pos", "landed_at") if c in workouts.columns],
         "subject_id",
         field(workouts, "id", "string").alias("workout_id"),
+        parse_utc(field(workouts, "updated_at", "string")).alias("updated_ts"),
         utc_date(start).alias("date"),
         start.alias("start_ts"),
         end.alias("end_ts"),
@@ -287,7 +351,12 @@ def workout_rows(workouts: DataFrame) -> DataFrame:
         F.coalesce(field(workouts, "duration_milli", "double"), millis_between(start, end)).alias("ms"),
         metric(workouts, "score.average_heart_rate").alias("avg_hr"),
         metric(workouts, "score.max_heart_rate").alias("max_hr"),
-    ).where(F.col("start_ts").isNotNull())
+    )
+
+
+def workout_rows(workouts: DataFrame) -> DataFrame:
+    """Projected workouts whose start parses."""
+    return workouts.where(F.col("start_ts").isNotNull())
 
 
 def workout_daily(workouts: DataFrame) -> DataFrame:
@@ -341,11 +410,7 @@ def empty_workout_totals(daily: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- composition
 
 
-def build_daily(versions, recovery_present: bool = True, sleep_present: bool = True) -> DataFrame:
+def build_daily(facts: KindFacts) -> DataFrame:
     """Cycle facts, collapsed per date, with the date's workouts joined after collapsing."""
-    facts = cycle_facts(
-        versions.cycle,
-        versions.sleep if sleep_present else None,
-        versions.recovery if recovery_present else None,
-    )
-    return join_workouts(collapse_daily(facts), workout_daily(versions.workout))
+    wide = cycle_facts(facts.cycles, facts.sleeps, facts.recoveries)
+    return join_workouts(collapse_daily(wide), workout_daily(facts.workouts))

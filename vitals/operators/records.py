@@ -127,6 +127,7 @@ def project_cycles(df: DataFrame) -> DataFrame:
         *[F.col(c) for c in LANDING_COLUMNS if c in df.columns],
         "subject_id",
         field(df, "id", "string").alias("cycle_id"),
+        parse_utc(field(df, "updated_at", "string")).alias("updated_ts"),
         utc_date(start).alias("date"),
         start.alias("cycle_start"),
         parse_utc(field(df, "end", "string")).alias("cycle_end"),
@@ -176,6 +177,7 @@ def project_sleep(df: DataFrame, all_stages: bool = False) -> DataFrame:
         *[F.col(c) for c in LANDING_COLUMNS if c in df.columns],
         "subject_id",
         field(df, "id", "string").alias("sleep_id"),
+        parse_utc(field(df, "updated_at", "string")).alias("updated_ts"),
         cycle_key(df).alias("cycle_key"),
         parse_utc(field(df, "start", "string")).alias("sleep_start"),
         parse_utc(field(df, "end", "string")).alias("sleep_end"),

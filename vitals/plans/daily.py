@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.operators import daily as D
-from vitals.operators.records import cycle_key, distinct_landings, record_key
+from vitals.operators.records import distinct_landings
 from vitals.sources.tables import Landings, read_landings, read_page_fetches
 
 
@@ -25,7 +25,7 @@ def daily_from_history(spark: SparkSession, folder: str, start=None, end=None) -
 
 def cycle_facts_from_history(spark: SparkSession, folder: str) -> DataFrame:
     v = D.history_versions(read_landings(spark, folder))
-    return D.cycle_facts(v.cycle, v.sleep, v.recovery)
+    return D.cycle_facts(v.cycles, v.sleeps, v.recoveries)
 
 
 def newest_batches(page_fetches: DataFrame) -> DataFrame:
@@ -37,31 +37,30 @@ def newest_batches(page_fetches: DataFrame) -> DataFrame:
     )
 
 
-def newest_batch_versions(landings: Landings, page_fetches: DataFrame) -> Landings:
+def newest_batch_versions(landings: Landings, page_fetches: DataFrame) -> D.KindFacts:
     """Only rows of each subject's newest batch per kind; a key repeated in it keeps its highest position.
 
     The newest batch ids are one row per subject and kind, so the semi-join
-    side grows with subjects, not with records.
+    side grows with subjects, not with records.  Recovery rows without a
+    cycle key stay, once per position.
     """
     newest = newest_batches(page_fetches)
 
-    def pick(kind, df):
+    def only_newest(kind, df):
         ids = newest.where(F.col("endpoint") == kind).select("subject_id", "batch_id")
-        rows = distinct_landings(df.join(ids, ["subject_id", "batch_id"], "left_semi"))
-        rid = record_key(kind, rows)
-        keyed = rows.withColumn("_rid", rid)
-        best = (
-            keyed.where(F.col("_rid").isNotNull())
-            .groupBy("subject_id", "_rid")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in rows.columns]), F.col("pos")).alias("_v"))
-            .select("_v.*")
-        )
-        if kind == "recovery":
-            keyless = rows.where(cycle_key(rows).isNull())
-            best = best.unionByName(keyless)
-        return best
-
-    return landings.map(pick)
+        return df.join(ids, ["subject_id", "batch_id"], "left_semi")
+
+    p = D.project_kinds(landings.map(only_newest))
+    by_pos = F.col("pos")
+    rec = p.recoveries
+    return D.KindFacts(
+        cycles=D.pick_version(p.cycles, "cycle_id", by_pos),
+        sleeps=D.pick_version(p.sleeps, "sleep_id", by_pos),
+        recoveries=D.pick_version(rec, "recovery_record_id", by_pos).unionByName(
+            distinct_landings(rec.where(F.col("cycle_key").isNull()))
+        ),
+        workouts=D.pick_version(p.workouts, "workout_id", by_pos),
+    )
 
 
 def daily_from_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,18 +77,18 @@ def _versions(spark, folder):
 
 def workout_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per subject and UTC start date: workout count, strain, energy, minutes and heart rates."""
-    return D.workout_daily(_versions(spark, folder).workout)
+    return D.workout_daily(_versions(spark, folder).workouts)
 
 
 def workout_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """Per subject and date: minutes between start and end, mean and peak heart rate."""
-    return D.workout_intensity(_versions(spark, folder).workout)
+    return D.workout_intensity(_versions(spark, folder).workouts)
 
 
 def cycle_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Cycle-grain table: each cycle with its recovery, its main sleep and stage hours."""
     v = _versions(spark, folder)
-    return D.cycle_facts(v.cycle, v.sleep, v.recovery)
+    return D.cycle_facts(v.cycles, v.sleeps, v.recoveries)
 
 
 def collapsed_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,23 +99,21 @@ def collapsed_daily(spark: SparkSession, folder: str) -> DataFrame:
 def daily_with_workouts(spark: SparkSession, folder: str) -> DataFrame:
     """Collapsed daily rows with each date's workout totals joined after collapsing."""
     v = _versions(spark, folder)
-    return D.join_workouts(D.collapse_daily(D.cycle_facts(v.cycle, v.sleep, v.recovery)), D.workout_daily(v.workout))
+    return D.build_daily(v)
 
 
 def recovery_joined_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Each cycle left-joined to every recovery version that names it (rows may multiply)."""
     v = _versions(spark, folder)
-    cycles = D.cycle_base(v.cycle).select("subject_id", "cycle_id")
-    rec = keyed_recovery_rows(v.recovery)
+    cycles = D.cycle_base(v.cycles).select("subject_id", "cycle_id")
+    rec = keyed_recovery_rows(v.recoveries)
     return cycles.join(rec, ["subject_id", "cycle_id"], "left").select(
         "subject_id", "cycle_id", "recovery_record_id", "recovery_score", "hrv_rmssd_milli", "resting_hr"
     )
 
 
 def keyed_recovery_rows(recoveries: DataFrame) -> DataFrame:
-    from vitals.operators.records import project_recovery
-
-    r = project_recovery(recoveries).where(F.col("cycle_key").isNotNull())
+    r = recoveries.where(F.col("cycle_key").isNotNull())
     return r.select(
         "subject_id", F.col("cycle_key").alias("cycle_id"), "recovery_record_id", "recovery_score", "hrv_rmssd_milli", "resting_hr"
     )
@@ -125,9 +122,9 @@ def keyed_recovery_rows(recoveries: DataFrame) -> DataFrame:
 def recovery_joined_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Cycles no recovery names by key, joined to the latest keyless recovery of their date."""
     v = _versions(spark, folder)
-    keyed = keyed_recovery_rows(v.recovery).select("subject_id", "cycle_id")
-    cycles = D.cycle_base(v.cycle).select("subject_id", "cycle_id", "date").join(keyed, ["subject_id", "cycle_id"], "left_anti")
-    return cycles.join(D.latest_recovery_per_date(v.recovery), ["subject_id", "date"], "left").select(
+    keyed = keyed_recovery_rows(v.recoveries).select("subject_id", "cycle_id")
+    cycles = D.cycle_base(v.cycles).select("subject_id", "cycle_id", "date").join(keyed, ["subject_id", "cycle_id"], "left_anti")
+    return cycles.join(D.latest_recovery_per_date(v.recoveries), ["subject_id", "date"], "left").select(
         "subject_id",
         "cycle_id",
         "date",
@@ -141,8 +138,8 @@ def recovery_joined_by_date(spark: SparkSession, folder: str) -> DataFrame:
 def sleep_joined_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Each cycle left-joined to the main sleep among the sleeps that name it."""
     v = _versions(spark, folder)
-    cycles = D.cycle_base(v.cycle).select("subject_id", "cycle_id")
-    return cycles.join(D.main_sleep_by_cycle(v.sleep), ["subject_id", "cycle_id"], "left").select(
+    cycles = D.cycle_base(v.cycles).select("subject_id", "cycle_id")
+    return cycles.join(D.main_sleep_by_cycle(v.sleeps), ["subject_id", "cycle_id"], "left").select(
         "subject_id",
         "cycle_id",
         *[F.col(f"sk.{c}").alias(c) for c in ("sleep_id", "sleep_start", "sleep_end", "nap", "sleep_perf_pct", "resp_rate")],
@@ -152,9 +149,9 @@ def sleep_joined_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
 def sleep_joined_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Cycles no sleep names by key, joined to the main keyless sleep of their date."""
     v = _versions(spark, folder)
-    named = D.main_sleep_by_cycle(v.sleep).select("subject_id", "cycle_id")
-    cycles = D.cycle_base(v.cycle).select("subject_id", "cycle_id", "date").join(named, ["subject_id", "cycle_id"], "left_anti")
-    return cycles.join(D.main_sleep_by_date(v.sleep), ["subject_id", "date"], "left").select(
+    named = D.main_sleep_by_cycle(v.sleeps).select("subject_id", "cycle_id")
+    cycles = D.cycle_base(v.cycles).select("subject_id", "cycle_id", "date").join(named, ["subject_id", "cycle_id"], "left_anti")
+    return cycles.join(D.main_sleep_by_date(v.sleeps), ["subject_id", "date"], "left").select(
         "subject_id",
         "cycle_id",
         "date",

@@ -83,7 +83,7 @@ def record_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def cycle_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Base daily columns of each cycle landing."""
-    return R.project_cycles(_distinct(spark, folder, "cycle")).drop("landed_at")
+    return R.project_cycles(_distinct(spark, folder, "cycle")).drop("landed_at", "updated_ts")
 
 
 def recovery_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def recovery_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def sleep_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Sleep landings under their daily names, with bounds, nap flag, state and stage milliseconds."""
-    return R.project_sleep(_distinct(spark, folder, "sleep")).drop("landed_at")
+    return R.project_sleep(_distinct(spark, folder, "sleep")).drop("landed_at", "updated_ts")
 
 
 def recovery_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +173,7 @@ def records_new_since(spark: SparkSession, folder: str, cutoff: str = "2025-11-0
 
 def main_sleeps(spark: SparkSession, folder: str) -> DataFrame:
     """The main sleep of each cycle among the newest sleep versions: subject_id, cycle_key, sleep_id."""
-    sleeps = S.latest_versions("sleep", read_landings(spark, folder).sleep)
+    sleeps = D.history_versions(read_landings(spark, folder)).sleeps
     return D.main_sleep_by_cycle(sleeps).select(
         "subject_id", F.col("cycle_id").alias("cycle_key"), F.col("sk.sleep_id").alias("sleep_id")
     )
@@ -181,7 +181,7 @@ def main_sleeps(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyless_recovery_per_date(spark: SparkSession, folder: str) -> DataFrame:
     """Per subject and date, the keyless recovery created last: batch_id, pos, created_at."""
-    rec = R.distinct_landings(read_landings(spark, folder).recovery)
+    rec = R.project_recovery(R.distinct_landings(read_landings(spark, folder).recovery))
     return D.latest_recovery_per_date(rec).select(
         "subject_id", "date", "rl.batch_id", "rl.pos", "rl.created_at"
     )
