@@ -43,10 +43,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A written table read with its known schema (an empty write leaves no file to infer it from)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key, partition_by=()) -> None:
     """Append rows whose key the table at ``path`` does not hold yet (append-only, idempotent)."""
     if path_exists(spark, path):
-        held = spark.read.parquet(path).select(*key)
+        held = read_back(spark, path, rows.schema).select(*key)
         rows = rows.join(held, list(key), "left_anti")
     writer = rows.write.mode("append")
     if partition_by:
@@ -67,11 +72,12 @@ def landings_of(landings: Landings, batches: DataFrame) -> Landings:
 
 def apply_to_store(spark: SparkSession, landings: Landings, out: str) -> DataFrame:
     """Append the landings' envelopes to the log and derive the store from the whole log."""
-    append_new(spark, S.all_envelopes(landings), f"{out}/envelopes", ("batch_id", "pos"), ("endpoint",))
-    log = spark.read.parquet(f"{out}/envelopes")
+    envelopes = S.all_envelopes(landings)
+    append_new(spark, envelopes, f"{out}/envelopes", ("batch_id", "pos"), ("endpoint",))
+    log = read_back(spark, f"{out}/envelopes", envelopes.schema)
     store = S.upsert_store(log)
     store.write.mode("overwrite").partitionBy("endpoint").parquet(f"{out}/store")
-    return spark.read.parquet(f"{out}/store").select(*S.STORE_COLUMNS)
+    return read_back(spark, f"{out}/store", store.schema).select(*S.STORE_COLUMNS)
 
 
 def keys_first_stored_by(log: DataFrame, batches: DataFrame) -> DataFrame:
@@ -97,13 +103,14 @@ def write_daily_outputs(spark: SparkSession, daily: DataFrame, out: str) -> None
         .partitionBy("date")
         .parquet(f"{out}/daily")
     )
-    stored = read_daily(spark, out)
+    stored = read_back(spark, f"{out}/daily", daily.schema).select(*D.DAILY_COLUMNS)
     C.write_daily_full(stored, f"{out}/daily_full")
     C.write_daily_v1(spark, stored, f"{out}/daily_v1")
 
 
 def read_daily(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/daily").select(*D.DAILY_COLUMNS)
+    schema = ", ".join(f"{c} {D.daily_type(c)}" for c in D.DAILY_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{out}/daily").select(*D.DAILY_COLUMNS)
 
 
 def ingest_runs(spark: SparkSession, folder: str, services=PULL_SERVICES, out: str | None = None, build: bool = False):
@@ -123,7 +130,7 @@ def ingest_runs(spark: SparkSession, folder: str, services=PULL_SERVICES, out: s
     SN.write_snapshots(mine, f"{out}/snapshots")
     store = apply_to_store(spark, mine, out)
     runs.write.mode("overwrite").parquet(f"{out}/run_log")
-    keys_first_stored_by(spark.read.parquet(f"{out}/envelopes"), batches).write.mode("overwrite").parquet(
+    keys_first_stored_by(read_back(spark, f"{out}/envelopes", S.all_envelopes(mine).schema), batches).write.mode("overwrite").parquet(
         f"{out}/run_inserts"
     )
     if build:
@@ -190,7 +197,7 @@ def backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
     pages = read_page_fetches(spark, folder).join(ranges.select("run_id"), "run_id", "left_semi")
     rows = planned_fetch_log(windows, A.fetch_log(pages))
     append_new(spark, rows, f"{out}/fetch_log", ("run_id", "endpoint", "window_start"))
-    logged = spark.read.parquet(f"{out}/fetch_log")
+    logged = read_back(spark, f"{out}/fetch_log", rows.schema)
     ok_batches = logged.where(F.col("ok")).select(F.col("raw_path").alias("batch_id"), "run_id").distinct()
     all_landings = read_landings(spark, folder)
     mine = landings_of(all_landings, ok_batches)

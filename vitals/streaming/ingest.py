@@ -137,15 +137,27 @@ def run_stream(spark: SparkSession, folder: str, out: str | None = None, build:
     return out
 
 
+STORE_SCHEMA = (
+    "endpoint string, subject_id string, record_id string, updated_at timestamp, "
+    "ingested_at timestamp, batch_id string, pos int, payload_json string"
+)
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stream's store; empty (with its schema) before any micro-batch wrote it."""
+    if not path_exists(spark, f"{path}/store"):
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.parquet(f"{path}/store").select(*S.STORE_COLUMNS)
+
+
 def stream_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The record store after the stream has processed all available landings."""
-    path = run_stream(spark, folder, out)
-    return spark.read.parquet(f"{path}/store").select(*S.STORE_COLUMNS)
+    return read_store(spark, run_stream(spark, folder, out))
 
 
 def stream_daily_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The daily table maintained by the stream, after all available landings."""
     path = run_stream(spark, folder, out, build=True)
     if not path_exists(spark, f"{path}/daily"):
-        return D.build_daily(store_facts(spark.read.parquet(f"{path}/store").limit(0), read_landings(spark, folder)))
+        return D.build_daily(store_facts(read_store(spark, path).limit(0), read_landings(spark, folder)))
     return spark.read.parquet(f"{path}/daily").select(*D.DAILY_COLUMNS)
