@@ -34,3 +34,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``vitals`` package importable by Python workers on every executor.
+
+    The package's modules are zipped once per session and added with
+    ``addPyFile``; jobs that run package code inside Python tasks call this.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    import vitals
+
+    sc = spark.sparkContext
+    if getattr(sc, "_vitals_shipped", False):
+        return
+    root = Path(vitals.__file__).parent
+    target = os.path.join(tempfile.mkdtemp(prefix="vitals-pkg-"), "vitals.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(root.rglob("*")):
+            if f.is_file() and f.suffix in (".py", ".sql"):
+                zf.write(f, f.relative_to(root.parent))
+    sc.addPyFile(target)
+    sc._vitals_shipped = True
