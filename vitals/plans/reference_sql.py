@@ -14,6 +14,14 @@ def load(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def over_daily(name: str) -> str:
+    """A statement written over a view named ``daily``, with the daily table inlined."""
+    body = "\n".join(line for line in load(name).splitlines() if not line.startswith("--"))
+    if body.lstrip().startswith("WITH"):
+        return f"WITH daily AS (\n{load('daily_table')}\n),{body.lstrip()[len('WITH'):]}"
+    return f"WITH daily AS (\n{load('daily_table')}\n)\n{body}"
+
+
 def weekly_report_sql() -> str:
     """The weekly rollup over the daily table, as one statement."""
     body = "\n".join(line for line in load("weekly_rollup").splitlines() if not line.startswith("--"))
