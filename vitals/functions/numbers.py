@@ -47,3 +47,34 @@ def fixed_text(c, decimals: int, missing: str = "") -> Column:
     if key not in _FORMATTERS:
         _FORMATTERS[key] = _fixed(decimals, missing)
     return _FORMATTERS[key](_col(c).cast("double"))
+
+
+def _joined(double_fields: tuple, decimals: int, sep: str):
+    fmt = f"%.{decimals}f"
+    doubles = set(double_fields)
+
+    @pandas_udf("string")
+    def joined(parts: pd.DataFrame) -> pd.Series:
+        out = None
+        for name in parts.columns:
+            col = parts[name]
+            if name in doubles:
+                text = col.map(lambda v: "" if v is None or pd.isna(v) else fmt % v)
+            else:
+                text = col.fillna("").astype(str)
+            out = text if out is None else out + sep + text
+        return out
+
+    return joined
+
+
+def joined_text(fields: dict, double_fields, decimals: int = 6, sep: str = ",") -> Column:
+    """Fields joined by ``sep`` in one Arrow-batched call; doubles with ``decimals`` exact places.
+
+    ``fields`` maps field names to columns: doubles are passed as numbers,
+    everything else as ready text (NULL prints empty).
+    """
+    key = ("joined", tuple(double_fields), decimals, sep)
+    if key not in _FORMATTERS:
+        _FORMATTERS[key] = _joined(tuple(double_fields), decimals, sep)
+    return _FORMATTERS[key](F.struct(*[c.alias(n) for n, c in fields.items()]))

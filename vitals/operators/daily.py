@@ -21,7 +21,6 @@ from vitals.operators.records import (
     RECOVERY_METRICS,
     STAGES,
     cycle_key,
-    distinct_landings,
     field,
     metric,
     project_cycles,
@@ -124,19 +123,27 @@ def project_kinds(landings) -> KindFacts:
     )
 
 
-def pick_version(df: DataFrame, key: str, order: Column) -> DataFrame:
-    """One row per (subject, key): the row with the greatest ``order``; NULL keys drop.
+def pick_version(df: DataFrame, key, order: Column, keep_null_keys: bool = False) -> DataFrame:
+    """One row per (subject, key): the row with the greatest ``order``.
 
-    A grouped ``max_by`` combines partially before the shuffle, so a hot
-    subject never gathers in one task, and exact copies collapse.
+    Rows whose key is NULL drop, unless ``keep_null_keys``: then each distinct
+    landing (batch_id, pos) of them stays once.  A grouped ``max_by``
+    combines partially before the shuffle, so a hot subject never gathers in
+    one task, and exact copies collapse.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     row = F.struct(*[F.col(c) for c in df.columns])
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy("subject_id", key)
-        .agg(F.max_by(row, order).alias("_v"))
-        .select("_v.*")
-    )
+    if keep_null_keys:
+        missing = F.col(keys[0]).isNull()
+        groups = [F.col(k) for k in keys] + [
+            F.when(missing, F.col("batch_id")).alias("_b"),
+            F.when(missing, F.col("pos")).alias("_p"),
+        ]
+        src = df
+    else:
+        groups = [F.col(k) for k in keys]
+        src = df.where(F.col(keys[0]).isNotNull())
+    return src.groupBy("subject_id", *groups).agg(F.max_by(row, order).alias("_v")).select("_v.*")
 
 
 def newest_first(time_col: str) -> Column:
@@ -151,12 +158,10 @@ def latest_facts(p: KindFacts) -> KindFacts:
     Recovery rows without a cycle key have no record key; they are kept once
     per distinct landing so the date fallback can still use them.
     """
-    rec = p.recoveries
-    keyless = distinct_landings(rec.where(F.col("cycle_key").isNull()))
     return KindFacts(
         cycles=pick_version(p.cycles, "cycle_id", newest_first("updated_ts")),
         sleeps=pick_version(p.sleeps, "sleep_id", newest_first("updated_ts")),
-        recoveries=pick_version(rec, "recovery_record_id", newest_first("updated_at")).unionByName(keyless),
+        recoveries=pick_version(p.recoveries, "recovery_record_id", newest_first("updated_at"), keep_null_keys=True),
         workouts=pick_version(p.workouts, "workout_id", newest_first("updated_ts")),
     )
 

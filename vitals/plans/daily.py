@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.operators import daily as D
-from vitals.operators.records import distinct_landings
 from vitals.sources.tables import Landings, read_landings, read_page_fetches
 
 
@@ -52,13 +51,10 @@ def newest_batch_versions(landings: Landings, page_fetches: DataFrame) -> D.Kind
 
     p = D.project_kinds(landings.map(only_newest))
     by_pos = F.col("pos")
-    rec = p.recoveries
     return D.KindFacts(
         cycles=D.pick_version(p.cycles, "cycle_id", by_pos),
         sleeps=D.pick_version(p.sleeps, "sleep_id", by_pos),
-        recoveries=D.pick_version(rec, "recovery_record_id", by_pos).unionByName(
-            distinct_landings(rec.where(F.col("cycle_key").isNull()))
-        ),
+        recoveries=D.pick_version(p.recoveries, "recovery_record_id", by_pos, keep_null_keys=True),
         workouts=D.pick_version(p.workouts, "workout_id", by_pos),
     )
 
