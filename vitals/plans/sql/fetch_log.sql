@@ -11,7 +11,8 @@ k AS (
   FROM page_fetches GROUP BY 1, 2, 3, 4
 ),
 e AS (SELECT unnest(['cycle', 'recovery', 'sleep', 'workout']) AS endpoint)
-SELECT w.run_id, e.endpoint, w.window_start, w.window_end, w.fetched_at,
+SELECT w.run_id, e.endpoint, timezone('UTC', w.window_start) AS window_start, timezone('UTC', w.window_end) AS window_end,
+  timezone('UTC', w.fetched_at) AS fetched_at,
   CASE WHEN w.kinds_landed = 4 THEN 200 ELSE 0 END AS status_code,
   w.kinds_landed = 4 AS ok,
   CAST(CASE WHEN w.kinds_landed = 4 THEN coalesce(k.n, 0) ELSE 0 END AS BIGINT) AS record_count,

@@ -9,8 +9,8 @@ f AS (
   QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY "at" DESC, ok DESC NULLS LAST, notes DESC NULLS LAST, error DESC NULLS LAST) = 1
 ),
 r AS (SELECT run_id, max(subject_id) AS subject_id, max(service) AS service FROM run_events GROUP BY run_id)
-SELECT r.run_id, r.subject_id, r.service, s."at" AS started_at,
-  CASE WHEN f."at" >= s."at" THEN f."at" END AS finished_at,
+SELECT r.run_id, r.subject_id, r.service, timezone('UTC', s."at") AS started_at,
+  CASE WHEN f."at" >= s."at" THEN timezone('UTC', f."at") END AS finished_at,
   CASE WHEN f."at" >= s."at" THEN f.ok END AS ok,
   s.params_json,
   CASE WHEN f."at" >= s."at" THEN f.notes END AS notes

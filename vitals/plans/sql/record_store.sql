@@ -22,7 +22,7 @@ marked AS (
 accepted AS (
   SELECT * FROM marked WHERE updated_at IS NULL OR prev_max IS NULL OR updated_at >= prev_max
 )
-SELECT a.endpoint, a.subject_id, a.record_id, m.updated_at, a.ingested_at, a.batch_id, a.pos
+SELECT a.endpoint, a.subject_id, a.record_id, m.updated_at, timezone('UTC', a.ingested_at) AS ingested_at, a.batch_id, a.pos
 FROM (SELECT * FROM accepted
       QUALIFY row_number() OVER (PARTITION BY endpoint, subject_id, record_id ORDER BY ingested_at DESC, batch_id DESC, pos DESC) = 1) a
 JOIN (SELECT endpoint, subject_id, record_id, max(updated_at) AS updated_at FROM keyed GROUP BY ALL) m
