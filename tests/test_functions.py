@@ -54,3 +54,13 @@ def test_fixed_text_rounds_the_stored_double(spark):
 def test_nan_reads_as_null(spark):
     df = spark.createDataFrame([(float("nan"),), (1.5,)], "x double")
     assert [r["y"] for r in df.select(nan_null("x").alias("y")).collect()] == [None, 1.5]
+
+
+def test_iso_text_round_trip(spark):
+    from vitals.functions.times import iso_text
+
+    df = spark.createDataFrame([("2025-08-05T08:12:03.250+02:00",)], "s string")
+    text = df.select(iso_text(parse_utc("s")).alias("t")).first()["t"]
+    assert text == "2025-08-05T06:12:03.250000Z"
+    back = spark.createDataFrame([(text,)], "s string").select(parse_utc("s").alias("t")).first()["t"]
+    assert back == dt.datetime(2025, 8, 5, 6, 12, 3, 250000)

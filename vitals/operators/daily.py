@@ -406,11 +406,6 @@ def join_workouts(daily: DataFrame, totals: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
-def empty_workout_totals(daily: DataFrame) -> DataFrame:
-    return daily.select("subject_id", "date").limit(0).select(
-        "subject_id", "date", *[F.lit(None).cast(daily_type(c)).alias(c) for c in WORKOUT_COLUMNS]
-    )
-
 
 # --------------------------------------------------------------- composition
 

@@ -22,10 +22,6 @@ def daily_from_history(spark: SparkSession, folder: str, start=None, end=None) -
     return daily_from_landings(read_landings(spark, folder), start, end)
 
 
-def cycle_facts_from_history(spark: SparkSession, folder: str) -> DataFrame:
-    v = D.history_versions(read_landings(spark, folder))
-    return D.cycle_facts(v.cycles, v.sleeps, v.recoveries)
-
 
 def newest_batches(page_fetches: DataFrame) -> DataFrame:
     """Per subject and kind, the greatest batch id the service delivered (possibly empty)."""
