@@ -88,9 +88,8 @@ def test_v1_lines_have_six_decimals(spark):
     daily = daily_from_history(spark, data_dir("sf0.001"))
     path = tempfile.mkdtemp() + "/v1"
     C.write_daily_v1(spark, daily, path)
-    files = [f for f in os.listdir(path) if f.startswith("part-")]
-    assert len(files) == 1
-    text = open(os.path.join(path, files[0]), "rb").read().decode()
+    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    text = "".join(open(os.path.join(path, f), "rb").read().decode() for f in files)
     assert "\r" not in text
     lines = text.rstrip("\n").split("\n")
     assert lines[0].split(",")[:3] == ["subject_id", "date", "recovery_score"]
@@ -98,6 +97,9 @@ def test_v1_lines_have_six_decimals(spark):
     first = lines[1].split(",")
     assert len(first) == 20
     assert all(f == "" or len(f.split(".")[1]) == 6 for f in first[2:16])
+    keys = [tuple(line.split(",")[:2]) for line in lines[1:]]
+    assert keys == sorted(keys)
+    assert sum(line.startswith("subject_id,") for line in lines) == 1
 
 
 def test_stream_restart_equals_batch(spark):
