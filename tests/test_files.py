@@ -60,6 +60,17 @@ def test_union_ranks_by_file_then_position(spark):
     assert got == [("a.json", 0, 1, "a0"), ("a.json", 1, 2, "a1"), ("b.json", 0, 3, "b0")]
 
 
+def test_rank_spans_many_ranges(spark):
+    root = tempfile.mkdtemp()
+    for i in range(30):
+        write(root, f"f{i:02d}.json", "[" + ",".join(f'{{"id": "{i}-{j}"}}' for j in range(i % 4)) + "]")
+    got = [(r["file_name"], r["pos"]) for r in SN.union_snapshots(spark, f"{root}/*.json", parts=7).orderBy("seq").collect()]
+    want = sorted((f"f{i:02d}.json", j) for i in range(30) for j in range(i % 4))
+    assert got == want
+    seqs = [r["seq"] for r in SN.union_snapshots(spark, f"{root}/*.json", parts=7).collect()]
+    assert sorted(seqs) == list(range(1, len(want) + 1))
+
+
 def test_written_snapshots_replace_and_read_back(spark):
     ls = landings(spark, workout=[landing(batch="b1", pos=0, id="w1"), landing(batch="b1", pos=1, id="w2")])
     root = tempfile.mkdtemp() + "/snaps"
