@@ -8,15 +8,16 @@ Each micro-batch (``foreachBatch``) does four idempotent steps:
 2. append the fetch-log rows of the batches it carries, under its own id;
 3. recompute the store rows of the touched (kind, bucket) partitions from the
    whole log of those partitions and overwrite just those partitions;
-4. optionally recompute the daily table of the touched subject buckets from
-   the store and overwrite just those partitions; dates left without a cycle
-   vanish with the rewrite.
+4. optionally rebuild every date of the touched subjects from the store and
+   rewrite just the date partitions whose rows changed (other subjects' rows
+   of those dates are kept); a date left without a cycle is overwritten empty.
 
 The store is a function of the set of distinct envelopes, so replay, restart
 from the checkpoint and any grouping of batches into micro-batches give the
 same final store, and revisions of any age apply (there is no watermark).
-Bucketing by subject keeps each rewrite to a slice of subjects; the number
-of buckets is a parameter and should grow with the cluster.
+Bucketing the log and the store by subject keeps each recompute to a slice
+of subjects; the number of buckets is a parameter and should grow with the
+cluster.  The daily table is partitioned by date.
 """
 
 from __future__ import annotations
@@ -39,13 +40,20 @@ def subject_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("subject_id"), F.lit(buckets)).cast("int")
 
 
-def record_streams(spark: SparkSession, folder: str) -> DataFrame:
-    """The four record tables read as one stream of envelopes (with the batch's row columns)."""
+def record_streams(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The four record tables read as one stream of envelopes.
+
+    Each table is a Parquet file or a folder of files under ``folder``; new
+    files are picked up as they land, ``files_per_trigger`` at a time per table.
+    """
     frames = []
     for kind in KINDS:
         name = record_table_name(kind)
         schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-        stream = spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+        reader = spark.readStream.schema(schema)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        stream = reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
         frames.append(S.to_envelopes(kind, stream))
     out = frames[0]
     for f in frames[1:]:
@@ -101,23 +109,51 @@ class MicroBatchIngest:
         self._overwrite_partitions(store, f"{out}/store", ("endpoint", "bucket"))
 
         if self.schemas is not None:
-            self._refresh_daily(buckets)
+            self._refresh_daily(buckets, written.select("subject_id").distinct())
+
+    def _refresh_daily(self, buckets, subjects: DataFrame) -> None:
+        """Rewrite the date partitions whose rows changed for the touched subjects.
 
-    def _refresh_daily(self, buckets) -> None:
+        Every date of a touched subject is rebuilt from the store; only dates
+        whose rows differ from the stored table are rewritten, each with the
+        other subjects' rows of that date kept.  A date left without rows is
+        overwritten empty, so it vanishes from the table.
+        """
         spark, out = self.spark, self.out
         store = spark.read.parquet(f"{out}/store").where(F.col("bucket").isin(buckets)).drop("bucket")
-        daily = D.build_daily(store_facts(store, self.schemas)).withColumn("bucket", subject_bucket(self.buckets))
+        store = store.join(subjects, "subject_id", "left_semi")
+        fresh = D.build_daily(store_facts(store, self.schemas))
+        path = f"{out}/daily"
+        if path_exists(spark, path):
+            stored = spark.read.schema(fresh.schema).parquet(path).select(*D.DAILY_COLUMNS)
+        else:
+            stored = spark.createDataFrame([], fresh.schema)
+        old = stored.join(subjects, "subject_id", "left_semi")
+        changed = fresh.exceptAll(old).unionByName(old.exceptAll(fresh)).select("date").distinct()
+        dates = sorted(r["date"] for r in changed.collect())
+        if not dates:
+            return
+        kept = stored.where(F.col("date").isin(dates)).join(subjects, "subject_id", "left_anti")
+        merged = kept.unionByName(fresh.where(F.col("date").isin(dates)))
         staged = scratch_path(spark, "daily-stage")
-        daily.write.parquet(staged)
-        fresh = spark.read.parquet(staged)
-        self._overwrite_partitions(fresh, f"{out}/daily", ("bucket",))
-        present = {r["bucket"] for r in fresh.select("bucket").distinct().collect()}
-        for b in buckets:
-            if b not in present:
-                fresh.limit(0).drop("bucket").write.mode("overwrite").parquet(f"{out}/daily/bucket={b}")
-
-
-def run_stream(spark: SparkSession, folder: str, out: str | None = None, build: bool = False, buckets: int = DEFAULT_BUCKETS) -> str:
+        merged.write.parquet(staged)
+        rows = spark.read.schema(fresh.schema).parquet(staged)
+        self._overwrite_partitions(rows.repartition("date"), path, ("date",))
+        present = {r["date"] for r in rows.select("date").distinct().collect()}
+        empty = spark.createDataFrame([], fresh.drop("date").schema)
+        for d in dates:
+            if d not in present:
+                empty.write.mode("overwrite").parquet(f"{path}/date={d.isoformat()}")
+
+
+def run_stream(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    build: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
+    files_per_trigger: int | None = None,
+) -> str:
     """Process all available input of the record streams, then stop; returns the output folder.
 
     The checkpoint lives in ``<out>/_checkpoint``; running again resumes from it.
@@ -127,7 +163,7 @@ def run_stream(spark: SparkSession, folder: str, out: str | None = None, build:
     schemas = read_landings(spark, folder) if build else None
     handler = MicroBatchIngest(spark, out, read_page_fetches(spark, folder), schemas, buckets)
     query = (
-        record_streams(spark, folder)
+        record_streams(spark, folder, files_per_trigger)
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
