@@ -77,9 +77,10 @@ def path_templates(paths: DataFrame, depth: int = 3, prior: float = 4.0, distanc
     stays apart from its siblings if its share lies ``distance`` standard
     errors or more from that of all pages under their common parent.  Shares
     are smoothed by ``prior`` pages with the host's share, and the host's by as
-    many with the overall share.  Returns host, shape, template, blocked_share.
+    many with the overall share.  The tree is checkpointed level by level, which keeps each
+    plan small.  Returns host, shape, template, blocked_share.
     """
-    counts = paths.groupBy("host", "shape").agg(F.count("blocked").alias("known"), F.coalesce(F.count_if("blocked"), F.lit(0)).alias("bad"))
+    counts = paths.groupBy("host", "shape").agg(F.count("blocked").alias("known"), F.coalesce(F.count_if("blocked"), F.lit(0)).alias("bad")).checkpoint()
     totals = lambda frame, *keys: frame.groupBy(*keys).agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
     overall = totals(counts).select((F.coalesce("all_bad", F.lit(0)) / F.greatest("all_known", F.lit(1))).alias("overall")).first()[0]
     tree = counts.withColumn("template", F.lit(""))
@@ -91,7 +92,7 @@ def path_templates(paths: DataFrame, depth: int = 3, prior: float = 4.0, distanc
         error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.col("branch_known"))
         apart = (F.col("branch_known") > 0) & (F.abs(F.col("branch_bad") / F.col("branch_known") - share) >= distance * error)
         kept = branch.join(parent, ["host", "template"]).select("host", "template", "segment", F.when(apart, F.col("segment")).otherwise("*").alias("name"))
-        tree = tree.join(kept, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.lit("/"), "name")).drop("name", "segment")
+        tree = tree.join(kept, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.lit("/"), "name")).drop("name", "segment").checkpoint()
     smooth = lambda base: (F.col("all_bad") + prior * base) / (F.col("all_known") + prior)
     hosts = totals(tree, "host").select("host", smooth(F.lit(overall)).alias("host_share"))
     templates = totals(tree, "host", "template").join(hosts, "host").select("host", "template", smooth(F.col("host_share")).alias("blocked_share"))
