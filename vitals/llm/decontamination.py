@@ -133,9 +133,9 @@ def scan(texts: DataFrame, key: str, lengths: list[int], bitmap: bytes | None =
 def _bitmap(marks: DataFrame) -> bytes:
     """The marks' places in a bitmap; Spark gathers them in 64-bit words, so the driver gets no more than the bitmap."""
     bit = F.col("mark").bitwiseAND(BITMAP_BITS - 1)
-    words = marks.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(mark & 63))")).alias("bits")).toPandas()
+    words = marks.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(mark & 63))")).alias("bits")).toArrow()
     out = np.zeros(BITMAP_BITS // 64, "<i8")
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
     return out.tobytes()
 
 
