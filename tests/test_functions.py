@@ -64,3 +64,8 @@ def test_iso_text_round_trip(spark):
     assert text == "2025-08-05T06:12:03.250000Z"
     back = spark.createDataFrame([(text,)], "s string").select(parse_utc("s").alias("t")).first()["t"]
     assert back == dt.datetime(2025, 8, 5, 6, 12, 3, 250000)
+
+
+def test_trailing_newline_is_malformed(spark):
+    rows = spark.createDataFrame([("2025-08-05T06:12:03Z",), ("2025-08-05T06:12:03Z\n",), ("2025-08-05\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_utc("t")).collect()] == [False, True, True]

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
-_BARE_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_NO_ZONE = r"T[0-9:.]+$"
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
+_BARE_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_NO_ZONE = r"T[0-9:.]+\z"
 
 
 def _col(c) -> Column:

@@ -81,11 +81,12 @@ def apply_to_store(spark: SparkSession, landings: Landings, out: str) -> DataFra
 
 
 def keys_first_stored_by(log: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per run, how many record keys it stored first (the new records of that run)."""
+    """Per run, how many record keys it stored first; 0 for a run that brought nothing new."""
     first = log.groupBy(*S.STORE_KEY).agg(
         F.min_by("batch_id", F.struct("ingested_at", "batch_id", "pos")).alias("batch_id")
     )
-    return first.join(batches, "batch_id").groupBy("run_id").agg(F.count(F.lit(1)).alias("new_records"))
+    counts = first.join(batches, "batch_id").groupBy("run_id").agg(F.count(F.lit(1)).alias("new_records"))
+    return batches.select("run_id").distinct().join(counts, "run_id", "left").fillna(0, ["new_records"])
 
 
 def store_facts(store: DataFrame, schemas: Landings) -> D.KindFacts:
@@ -95,11 +96,16 @@ def store_facts(store: DataFrame, schemas: Landings) -> D.KindFacts:
 
 
 def write_daily_outputs(spark: SparkSession, daily: DataFrame, out: str) -> None:
-    """Rewrite the touched date partitions of the daily table, then the CSV hand-off files."""
+    """Replace the daily table, then the CSV hand-off files.
+
+    ``daily`` comes from the record store, never from the table itself, so a
+    date that its records have left disappears, and a write that was cut off
+    is made good by the next run.
+    """
     (
         daily.repartition("date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("date")
         .parquet(f"{out}/daily")
     )
@@ -152,6 +158,9 @@ def pull_and_build(spark: SparkSession, folder: str, out: str | None = None) ->
 # ------------------------------------------------------------------ backfill
 
 
+WINDOW_KEY = ["run_id", "endpoint", "window_start"]
+
+
 def planned_fetch_log(windows: DataFrame, fetched: DataFrame) -> DataFrame:
     """One audit row per run, kind and planned window; a window the log lacks counts as failed."""
     kinds = F.explode(F.array(*[F.lit(k) for k in ("cycle", "recovery", "sleep", "workout")])).alias("endpoint")
@@ -182,12 +191,19 @@ def backfill_outcomes(fetch_rows: DataFrame, min_hours: float = 6) -> DataFrame:
     return out.withColumn("ok", (F.col("failed_windows") == 0) & (F.col("suspicious") == 0))
 
 
+def settled(log: DataFrame) -> DataFrame:
+    """One row per run, kind and window of a log: a later success stands for the failures before it."""
+    done = log.where("ok")
+    return done.unionByName(log.where("NOT ok").join(done.select(*WINDOW_KEY), WINDOW_KEY, "left_anti"))
+
+
 def backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ingest every backfill run window by window; returns its audit rows.
 
     All planned windows run (in parallel, as partitions of one job): failures
     are logged, successes kept, and a run fails on any failed or suspiciously
-    empty window.  Runs asking for it get their range rebuilt in the daily table.
+    empty window.  Runs asking for it get their range built in the daily table;
+    the rows that the table already has are brought up to date and stay.
     """
     ensure_utc(spark)
     out = out.rstrip("/") if out else scratch_path(spark, "backfill")
@@ -196,8 +212,9 @@ def backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
     windows = B.backfill_windows(ranges)
     pages = read_page_fetches(spark, folder).join(ranges.select("run_id"), "run_id", "left_semi")
     rows = planned_fetch_log(windows, A.fetch_log(pages))
-    append_new(spark, rows, f"{out}/fetch_log", ("run_id", "endpoint", "window_start"))
-    logged = read_back(spark, f"{out}/fetch_log", rows.schema)
+    append_new(spark, rows, f"{out}/fetch_log", ("run_id", "endpoint", "window_start", "ok"))
+    logged = settled(read_back(spark, f"{out}/fetch_log", rows.schema))
+    B.rejected_backfills(ranges).write.mode("overwrite").parquet(f"{out}/rejected_runs")
     ok_batches = logged.where(F.col("ok")).select(F.col("raw_path").alias("batch_id"), "run_id").distinct()
     all_landings = read_landings(spark, folder)
     mine = landings_of(all_landings, ok_batches)
@@ -205,12 +222,11 @@ def backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
     store = apply_to_store(spark, mine, out)
     backfill_outcomes(logged).write.mode("overwrite").parquet(f"{out}/runs")
     build = ranges.where(F.get_json_object("params_json", "$.build_daily") == F.lit("true")).where(F.col("error").isNull())
-    span = build.select(
-        "subject_id", F.to_date("range_start").alias("_from"), F.to_date("range_end").alias("_to")
-    )
-    daily = D.build_daily(store_facts(store, all_landings))
-    in_range = daily.join(span, "subject_id").where(
-        (F.col("date") >= F.col("_from")) & (F.col("date") <= F.col("_to"))
-    ).select(*D.DAILY_COLUMNS).dropDuplicates(["subject_id", "date"])
-    write_daily_outputs(spark, in_range, out)
+    last = F.to_date(F.col("range_end") - F.expr("INTERVAL '0.000001' SECOND"))
+    days = build.select("subject_id", F.explode(F.sequence(F.to_date("range_start"), last)).alias("date"))
+    if path_exists(spark, f"{out}/daily"):
+        days = days.union(read_daily(spark, out).select("subject_id", "date"))
+    days = days.distinct().checkpoint()
+    daily = D.build_daily(store_facts(store, all_landings)).join(days, ["subject_id", "date"], "left_semi")
+    write_daily_outputs(spark, daily.select(*D.DAILY_COLUMNS), out)
     return logged.select(*A.FETCH_LOG_COLUMNS)
