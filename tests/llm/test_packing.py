@@ -40,6 +40,13 @@ def test_plan_is_tight():
     assert sequences <= 1.005 * (counts * np.arange(2049)).sum() / 2048 + 1
 
 
+def test_short_pieces_fill_sequences():
+    size = lambda counts: sum(r for _, r in packing.plan_sequences(counts))
+    assert size(np.bincount([100] * 1000, minlength=2049)) == 50
+    counts = np.bincount(np.random.default_rng(2).integers(1, 200, 50_000), minlength=2049)
+    assert size(counts) <= 1.001 * (counts * np.arange(2049)).sum() / 2048 + 1
+
+
 def test_packed_pieces_lie_without_gaps(spark):
     rows = [(i, "word " * (i % 9)) for i in range(300)] + [(7, "dup"), (7, "dup"), (8, None), (9, ""), (None, "long text " * 3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "text AS ids")

@@ -2,10 +2,12 @@
 
 Only the histogram of document lengths matters for a good packing, and it is
 small however many documents there are.  Patterns of two or three lengths that
-fill a sequence are enumerated, non-negative least squares fits how often to
-repeat each so that together they use up the histogram, and the rounded
-repeats are taken; what remains is packed best fit.  Each document then finds
-its place from its length and its rank among documents of that length.
+fill a sequence exactly are enumerated, non-negative least squares fits how
+often to repeat each so that together they use up the histogram, and the
+rounded repeats are taken.  What remains, short documents above all, is packed
+longest first, each time with the lengths, however many, that leave least
+room.  Each document then finds its place from its length and its rank among
+documents of that length.
 """
 
 from __future__ import annotations
@@ -139,10 +141,9 @@ def pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, keep_ids: bo
 
 
 def length_patterns(counts: np.ndarray) -> np.ndarray:
-    """Rows of three lengths (0: none) that fill a sequence exactly or leave least room.
+    """Rows of three lengths (0: none) that fill a sequence exactly.
 
-    ``counts[n]`` is the number of pieces of length n.  The third length of a
-    pattern is the longest present one that fits beside the first two.
+    ``counts[n]`` is the number of pieces of length n.
     """
     capacity = len(counts) - 1
     present = np.flatnonzero(counts)
@@ -150,8 +151,9 @@ def length_patterns(counts: np.ndarray) -> np.ndarray:
     first, second = (x.ravel() for x in np.meshgrid(present, np.append(spread, 0)))
     fits = first + second <= capacity
     first, second = first[fits], second[fits]
-    longest = np.maximum.accumulate(np.where(counts > 0, np.arange(capacity + 1), 0))
-    return np.unique(np.sort(np.stack([first, second, longest[capacity - first - second]], 1), 1), axis=0)
+    third = capacity - first - second
+    exact = (third == 0) | (counts[third] > 0)
+    return np.unique(np.sort(np.stack([first, second, third], 1)[exact], 1), axis=0)
 
 
 def fit_repeats(patterns: np.ndarray, counts: np.ndarray, rounds: int = 400) -> np.ndarray:
@@ -178,6 +180,29 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray, rounds: int = 400) ->
     return x
 
 
+def fullest_sequence(counts: np.ndarray) -> list[int]:
+    """The longest length and those that leave least room beside it, long ones preferred.
+
+    Bit s of a number in ``sums`` tells whether pieces of the lengths so far can add up to s.
+    """
+    longest = int(np.flatnonzero(counts)[-1])
+    room = len(counts) - 1 - longest
+    spare = [(n, min(int(counts[n]) - (n == longest), room // n)) for n in np.flatnonzero(counts[: room + 1]).tolist()]
+    sums = [1]
+    for n, copies in spare:
+        reached, step = sums[-1], 1
+        while copies > 0:
+            reached |= reached << n * min(step, copies)
+            copies, step = copies - step, 2 * step
+        sums.append(reached & ((2 << room) - 1))
+    lengths, goal = [longest], sums[-1].bit_length() - 1
+    for (n, copies), before in zip(reversed(spare), reversed(sums[:-1])):
+        used = next(k for k in range(min(copies, goal // n), -1, -1) if before >> (goal - k * n) & 1)
+        lengths += [n] * used
+        goal -= used * n
+    return lengths
+
+
 def plan_sequences(counts: np.ndarray) -> list[tuple[list[int], int]]:
     """Patterns of lengths with repeats that use every piece exactly once."""
     left, plan = counts.astype(np.int64).copy(), []
@@ -194,16 +219,11 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[list[int], int]]:
     if left.any():
         patterns = length_patterns(left)
         repeats = fit_repeats(patterns, left)
-        order = np.lexsort((-repeats, capacity - patterns.sum(1)))
+        order = np.argsort(-repeats, kind="stable")
         for k in order[repeats[order] >= 1]:
             take([int(n) for n in patterns[k] if n], int(repeats[k]))
     while left.any():
-        room, lengths, spare = capacity, [], left.copy()
-        while (fitting := np.flatnonzero(spare[: room + 1])).size:
-            lengths.append(int(fitting[-1]))
-            spare[lengths[-1]] -= 1
-            room -= lengths[-1]
-        take(lengths, int(left.max()))
+        take(fullest_sequence(left), int(left.max()))
     return plan
 
 
