@@ -45,5 +45,14 @@ def test_templates_separate_branches_that_differ(spark):
     }
 
 
+def test_templates_block_only_on_their_own_judged_pages(spark):
+    rules = (urls.Rule("block", "a.example", "/ads/"), urls.Rule("block", "a.example", "/shop/1"))
+    paths = [f"a.example/ads/{i}" for i in range(30)] + [f"a.example/shop/1{i}" for i in range(30)]
+    paths += ["a.example/shop/25", "a.example/news/3", "a.example/", "b.example/ads/4"]
+    pages = spark.createDataFrame([(i, f"http://{path}") for i, path in enumerate(paths)], "page_id long, url string")
+    got = {r.host + r.path: r.verdict for r in urls.judge_urls(pages, rules).filter("rule IS NULL").collect()}
+    assert got == {"a.example/shop/25": "block", "a.example/news/3": "allow", "a.example/": "allow", "b.example/ads/4": "allow"}
+
+
 def test_no_pages(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

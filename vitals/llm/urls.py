@@ -4,8 +4,8 @@ Rules name a host and the start of a path.  A page that no rule fits is judged
 by its template: per host, path segments become branches of a tree, variable
 segments (numbers, identifiers) become ``*``, and branches whose share of
 blocked pages does not differ clearly from their siblings' merge into ``*``
-too.  A template is blocked when its smoothed share of blocked pages is one
-half or more.
+too.  A template is blocked when more than half of its judged pages are.  Pages
+on branches without any judged page are allowed, whatever their siblings are.
 
 Everything is grouping and joining of distinct paths, so a busy host costs its
 number of path shapes, not its number of pages.
@@ -76,14 +76,14 @@ def path_templates(paths: DataFrame, depth: int = 3, prior: float = 4.0, distanc
     row for each page.  Segments beyond ``depth`` share one template.  A branch
     stays apart from its siblings if its share lies ``distance`` standard
     errors or more from that of all pages under their common parent.  Shares
-    are smoothed by ``prior`` pages with the host's share, and the host's by as
-    many with the overall share.  The tree is checkpointed level by level, which keeps each
-    plan small.  Returns host, shape, template, blocked_share.
+    are smoothed by ``prior`` pages of which half are blocked; a shape on a
+    branch without known pages has a share of one half.  The tree is checkpointed
+    level by level, which keeps each plan small.  Returns host, shape, template,
+    blocked_share.
     """
     counts = paths.groupBy("host", "shape").agg(F.count("blocked").alias("known"), F.coalesce(F.count_if("blocked"), F.lit(0)).alias("bad")).checkpoint()
     totals = lambda frame, *keys: frame.groupBy(*keys).agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
-    overall = totals(counts).select((F.coalesce("all_bad", F.lit(0)) / F.greatest("all_known", F.lit(1))).alias("overall")).first()[0]
-    tree = counts.withColumn("template", F.lit(""))
+    tree = counts.withColumns({"template": F.lit(""), "judged": F.lit(True)})
     for level in range(depth):
         tree = tree.withColumn("segment", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
         parent = totals(tree, "host", "template")
@@ -91,12 +91,12 @@ def path_templates(paths: DataFrame, depth: int = 3, prior: float = 4.0, distanc
         share = F.col("all_bad") / F.greatest("all_known", F.lit(1))
         error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.col("branch_known"))
         apart = (F.col("branch_known") > 0) & (F.abs(F.col("branch_bad") / F.col("branch_known") - share) >= distance * error)
-        kept = branch.join(parent, ["host", "template"]).select("host", "template", "segment", F.when(apart, F.col("segment")).otherwise("*").alias("name"))
-        tree = tree.join(kept, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.lit("/"), "name")).drop("name", "segment").checkpoint()
-    smooth = lambda base: (F.col("all_bad") + prior * base) / (F.col("all_known") + prior)
-    hosts = totals(tree, "host").select("host", smooth(F.lit(overall)).alias("host_share"))
-    templates = totals(tree, "host", "template").join(hosts, "host").select("host", "template", smooth(F.col("host_share")).alias("blocked_share"))
-    return tree.join(templates, ["host", "template"]).select("host", "shape", "template", "blocked_share")
+        name = F.when(apart, F.col("segment")).otherwise("*").alias("name")
+        kept = branch.join(parent, ["host", "template"]).select("host", "template", "segment", name, "branch_known")
+        grown = {"template": F.concat("template", F.lit("/"), "name"), "judged": F.col("judged") & (F.col("branch_known") > 0)}
+        tree = tree.join(kept, ["host", "template", "segment"]).withColumns(grown).drop("name", "segment", "branch_known").checkpoint()
+    share = F.when(F.col("judged"), (F.col("all_bad") + prior / 2) / (F.col("all_known") + prior)).otherwise(0.5)
+    return tree.join(totals(tree, "host", "template"), ["host", "template"]).select("host", "shape", "template", share.alias("blocked_share"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = SITE_RULES) -> DataFrame:
@@ -107,7 +107,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = SITE_RULES) -> DataFram
     """
     ruled = with_url_parts(pages.select("page_id", "url")).withColumn("ruled", longest_rule(rules)).withColumn("shape", shape("path"))
     templates = path_templates(ruled.select("host", "shape", (F.col("ruled.verdict") == "block").alias("blocked")))
-    learned = F.when(F.col("blocked_share") >= 0.5, "block").otherwise("allow")
+    learned = F.when(F.col("blocked_share") > 0.5, "block").otherwise("allow")
     return ruled.join(templates, ["host", "shape"], "left").select(
         "page_id", "host", "path", "ruled.rule", F.coalesce("ruled.verdict", learned).alias("verdict"), "template", "blocked_share"
     )
