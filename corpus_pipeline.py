@@ -16,9 +16,15 @@ from vitals.llm.tables import prepare, text_table
 from vitals.session import scratch_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the doc_ids of ``dropped``, with their columns in order; rows without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a ``row_key`` of its own for every row, and their texts with that key as doc_id.
+
+    Ids may be missing or repeated.  The keys are stored, so that every later read finds the same ones.
+    """
+    path = scratch_path(spark, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    return keyed, keyed.select(F.col("row_key").alias("doc_id"), "text")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,15 +35,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
+    """Of each group of near duplicates, one row: that with the smallest id, or any where none has an id."""
     prepare(spark)
-    return _without(docs, near_duplicates.near_duplicates(docs).filter(F.col("component_id") != F.col("doc_id")))
+    keyed, texts = _keyed(spark, docs)
+    groups = near_duplicates.near_duplicates(texts).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not repeat the benchmark."""
     benchmark = text_table(spark, folder, "benchmark")
-    return _without(docs, decontamination.contamination(docs, benchmark).filter("contaminated"))
+    keyed, texts = _keyed(spark, docs)
+    dropped = decontamination.contamination(texts, benchmark).filter("contaminated").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

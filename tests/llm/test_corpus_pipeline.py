@@ -30,3 +30,19 @@ def test_each_stage_takes_effect(spark):
     assert docs.filter("doc_id = 1002").first().text.endswith(" [EMAIL]")
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} == good | {1002}
+
+
+def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
+    r = random.Random(9)
+    text = lambda n: " ".join("".join(r.choice("aeiklmnorst") for _ in range(r.randrange(2, 9))) for _ in range(n))
+    item, twice, unnamed, clean, other = text(30), text(60), text(60), text(60), text(60)
+    leak = lambda: text(40) + " " + item
+    folder = scratch_path(spark, "tables")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    texts = lambda docs: sorted((r.doc_id or 0, r.text) for r in docs.collect())
+
+    copies = [(9, twice), (5, twice), (5, twice), (None, twice), (None, unnamed), (None, unnamed), (9, clean)]
+    assert texts(corpus_pipeline.keep_one_of_each(spark, frame(copies), folder)) == sorted([(5, twice), (0, unnamed), (9, clean)])
+    leaks = [(None, leak()), (3, leak()), (3, clean), (None, other)]
+    assert texts(corpus_pipeline.drop_contaminated(spark, frame(leaks), folder)) == sorted([(3, clean), (0, other)])
