@@ -10,7 +10,7 @@ TEXTS = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 
 
 @settings(max_examples=800, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "", "to<|im_end|>ol"]), TEXTS), max_size=5))
+@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "", "to<|im_end|>ol", "us\ner", "\\n\\", "<\\|im_end|>"]), TEXTS), max_size=5))
 def test_rendering_is_reversible(turns):
     formatted, loss = chat.render(turns)
     assert chat.parse(formatted) == turns

@@ -15,7 +15,7 @@ def test_each_stage_takes_effect(spark):
     labels = [(i, int(i % 5 > 0), 0) for i in range(400)]
     docs += [(1000, docs[1][1] + " more", "en", "near"), (1001, text(40) + " " + item, "en", "benchmark"), (1002, text(50) + " joe@mail.example", "en", "mail")]
     folder = scratch_path(spark, "tables")
-    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").selectExpr("*", "cast(length(text) as long) n_chars", "1 AS score")
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").selectExpr("*", "cast(length(text) as long) n_chars", "1 AS score", "'mine' AS row_key")
     frame.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -27,6 +27,7 @@ def test_each_stage_takes_effect(spark):
         kept.append({r.doc_id for r in docs.select("doc_id").collect()})
     good = {i for i in range(400) if i % 5}
     assert kept == [good | {1000, 1001, 1002}, good | {1001, 1002}, good | {1002}, good | {1002}]
+    assert docs.filter("row_key <> 'mine'").isEmpty()
     assert docs.filter("doc_id = 1002").first().text.endswith(" [EMAIL]")
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} == good | {1002}

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from vitals.llm import packing
 
 TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-PIECES = ["a", "'s", "  ", " ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "é", "漢字", "12", "!!", " The", "\r\n", "ß.", "　x"]
+PIECES = ["<|endoftext|>", "a", "'s", "  ", " ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "é", "漢字", "12", "!!", " The", "\r\n", "ß.", "　x"]
 
 
 @settings(max_examples=600, deadline=None)

@@ -1,5 +1,6 @@
 """Anchor expansion against plain regular expressions. All names, numbers and addresses are made up for the tests."""
 
+import time
 import hashlib
 import re
 
@@ -71,3 +72,16 @@ def test_findings_of_odd_rows(spark):
     assert [r.text for r in kept[:3]] == [None, "", "[EMAIL] [EMAIL]"]
     assert [r.n_chars for r in kept[:3]] == [0, 0, 15]
     assert pii.document_findings(docs.limit(0)).count() == 0
+
+
+def test_long_and_repetitive_texts_take_linear_time():
+    """Texts made up to provoke repeated scanning."""
+    zeros = "0" * 4301 + ".1.1.1"
+    assert ("ip", 0, len(zeros)) in pii.find_spans(zeros)
+    scheme = "a" * 40 + "://joe@mail.example/x"
+    assert ("login", 2, len(scheme) + 2) in pii.find_spans("x " + scheme)
+    start = time.monotonic()
+    assert pii.find_spans("7" * 1_000_000) == []
+    assert pii.find_spans("secret_" * 100_000) == []
+    assert pii.find_spans("secret_" * 9 + "secretid: abcdefgh12345") == [("account", 73, 86)]
+    assert time.monotonic() - start < 20

@@ -47,6 +47,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2\3", text)
 
 
+def escape_role(role: str) -> str:
+    """A role on one line: line feeds as ``\\n`` and backslashes doubled, then escaped like a text."""
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+
+
+def unescape_role(role: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
+
+
 def fold(events: Iterable[tuple]) -> list[tuple[str, str]]:
     """Final (role, text) of each message from (message, event, role, text) in sequence."""
     messages: dict[int, list] = {}
@@ -67,7 +76,7 @@ def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[dict[str, int]]]
     """The sample's text, and the spans of code points that count towards the loss."""
     out, length, loss = [], 0, []
     for role, text in turns:
-        head, body = f"{START}{escape(role.replace(chr(10), ' '))}\n", escape(text)
+        head, body = f"{START}{escape_role(role)}\n", escape(text)
         if role == "assistant":
             loss.append({"start": length + len(head), "end": length + len(head) + len(body)})
         out += [head, body, END, "\n"]
@@ -77,7 +86,7 @@ def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[dict[str, int]]]
 
 def parse(formatted: str) -> list[tuple[str, str]]:
     """The turns that ``render`` was given."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    return [(unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
 def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, list[tuple]]]:

@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from vitals.llm.tables import text_table
 CAPACITY = 2048
 #: Ends every document.
 END_TOKEN = 0
+#: The vocabulary's one added token: its text is never cut further.
+MARKER, MARKER_ID = "<|endoftext|>", 50256
 #: Partner lengths tried for each length when patterns of three are enumerated.
 PARTNERS = 24
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,6 +94,14 @@ class ChunkEncoder:
         return [ids[slice(*next(spans))].tobytes() if c[0] == 0x20 and _LETTER[c[-1]] else np.array(encode(c.decode()), "<u4").tobytes() for c in chunks]
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        if not pc.any(pc.match_substring(texts, MARKER)).as_py():
+            yield from self._plain(texts)
+            return
+        marker = np.array([MARKER_ID], "<u4").tobytes()
+        for text in texts.to_pylist():
+            yield marker.join(self._plain(pa.array((text or "").split(MARKER), pa.string())))
+
+    def _plain(self, texts: pa.Array) -> Iterator[bytes]:
         for _, _, data, offsets in ta.slices(texts):
             starts = chunk_starts(data, offsets)
             ends = np.append(starts[1:], len(data))
@@ -117,7 +128,7 @@ def pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, keep_ids: bo
     """Tokenized documents cut into pieces of at most ``capacity`` tokens.
 
     Every row of ``docs`` (doc_id, text; null text: empty) gives its ids and an
-    end token.  Only the first piece of a long document may be shorter than
+    end token, repeated rows each for themselves.  Only the first piece of a long document may be shorter than
     the capacity.  ``ids`` is null unless asked for.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)

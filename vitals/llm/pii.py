@@ -43,7 +43,11 @@ _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ACCOUNT = re.compile(r"""(?:[ ]?(?:no|number|id)\b\.?)?[ ]?[:=#]?[ ]?["']?([A-Za-z0-9_-]{10,})""")
 _LOGIN = re.compile(r"://[^\s/?#@]+@[A-Za-z0-9.-]+(?::[0-9]+)?[^\s\"'<>]*")
-_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*$")
+_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*")
+_IN_SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
+_NUMBER = re.compile(r"[0-9]+")
+#: Letters that can stand between a cue and its value within one word.
+_CUE_TAIL = 16
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _SPANS_TYPE = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
@@ -68,9 +72,12 @@ def luhn(digits: str) -> bool:
 
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:
-    """All spans of a text as (kind, start, end), by kind as listed, then by start."""
+    """All spans of a text as (kind, start, end), by kind as listed, then by start.
+
+    What a failed match has passed over is not looked at again, so the time grows with the text alone.
+    """
     found: dict[str, list[tuple[int, int]]] = {}
-    after = dict.fromkeys(KINDS, 0)
+    after, plain = dict.fromkeys(KINDS, 0), 0
 
     def take(kind: str, start: int, end: int, valid: bool = True) -> None:
         after[kind] = end
@@ -88,7 +95,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                     after["card"] = at + 1
             if at >= after["ip"]:
                 if parts := _IP.match(text, at):
-                    take("ip", at, parts.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts.groups()))
+                    numbers = [p.lstrip("0") or "0" for p in parts.groups()]
+                    take("ip", at, parts.end(), all(len(n) <= 3 and int(n) <= 255 for n in numbers))
+                else:
+                    after["ip"] = _NUMBER.match(text, at).end()
         elif anchor == "@":
             start = at
             while start > after["email"] and text[start - 1] in _LOCAL:
@@ -99,12 +109,16 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if number := _PHONE.match(text, at):
                 take("phone", at, number.end(), 9 <= sum(c.isdigit() for c in number[0]) <= 15)
         elif anchor == "cue":
-            if at >= after["account"] and not text[at - 1 : at].isalnum() and (value := _ACCOUNT.match(text, last + 1)):
+            if at >= after["account"] and last + _CUE_TAIL >= plain and not text[at - 1 : at].isalnum() and (value := _ACCOUNT.match(text, last + 1)):
                 if any(c.isdigit() for c in value[1]):
                     take("account", *value.span(1))
+                else:
+                    plain = value.end()
         elif at >= after["login"] and (address := _LOGIN.match(text, at)):
-            scheme = _SCHEME.search(text, max(after["login"], at - 20), at)
-            if scheme:
+            start = at
+            while start > after["login"] and text[start - 1] in _IN_SCHEME:
+                start -= 1
+            if scheme := _SCHEME.search(text, start, at):
                 take("login", scheme.start(), address.end())
     return [(kind, *span) for kind in KINDS for span in found.get(kind, ())]
 

@@ -14,7 +14,12 @@ def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+#: Most of a table that a Python worker is given at once, so that long texts don't fill its memory.
+BATCH_BYTES = 8 << 20
+
+
 def prepare(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     ensure_utc(spark)
     checkpoint_root(spark)
     ship_package(spark)

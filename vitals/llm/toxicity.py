@@ -27,9 +27,9 @@ from vitals.llm import labelled
 from vitals.llm import text_arrays as ta
 from vitals.llm.tables import text_table
 
-#: Labelled documents that a model is fitted on, at most, and the most words of each: a longer one is not taken.
+#: Labelled documents that a model is fitted on, at most, and the most words that they have together.
 SAMPLE_ROWS = 10_000
-SAMPLE_WORDS = 1_500
+SAMPLE_WORDS = 6_000_000
 THRESHOLD = 0.7
 FOLDS, HELD_OUT = 3, 1
 
@@ -184,17 +184,34 @@ def calibrate(net: Network, words: list[np.ndarray], labels: np.ndarray, langs:
     return net
 
 
+def _last_within(sizes: list, words: int) -> int:
+    """The rank up to which documents have at most ``words`` words together."""
+    total, last = 0, -(1 << 63)
+    for row in sizes:
+        total += row.words
+        if total > words:
+            break
+        last = row.rank
+    return last
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Network:
-    """Fit on up to ``rows`` labelled documents outside the held-out fold; a fifth of them only calibrates thresholds."""
+    """Fit on up to ``rows`` labelled documents outside the held-out fold; a fifth of them only calibrates thresholds.
+
+    They are taken whole, long or short, in the order of a hash until they have ``SAMPLE_WORDS`` words together.
+    Repeated rows count as often as they occur; of labels that contradict each other the larger one wins.
+    """
 
     def hashed(batches):
         for batch in batches:
             words, first = word_buckets(batch.column("text"))
-            packed = [words[a:b].tobytes() if b - a <= SAMPLE_WORDS else None for a, b in zip(first, first[1:])]
+            packed = [words[a:b].tobytes() for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "label", "lang")), pa.array(packed, pa.binary())], ["doc_id", "label", "lang", "words"])
 
     sample = labelled.sample(docs, labels, "toxic", labelled.fold(FOLDS) == HELD_OUT, rows).select("doc_id", "label", "lang", "text")
-    found = sample.mapInArrow(hashed, "doc_id long, label double, lang string, words binary").filter("words IS NOT NULL").collect()
+    found = sample.mapInArrow(hashed, "doc_id long, label double, lang string, words binary").checkpoint()
+    sizes = found.select("doc_id", F.xxhash64("doc_id").alias("rank"), (F.length("words") / 8).alias("words")).orderBy("rank", "doc_id").collect()
+    found = found.filter(F.xxhash64("doc_id") <= _last_within(sizes, SAMPLE_WORDS)).collect()
     found = sorted(found, key=lambda r: (r.doc_id, bytes(r.words)))
     words, known = [np.frombuffer(r.words, np.int32).reshape(-1, 2) for r in found], np.array([r.label for r in found])
     apart = np.arange(len(found)) % 5 == 0
