@@ -16,19 +16,21 @@ from vitals.llm.tables import prepare, text_table
 from vitals.session import scratch_path
 
 
-def _keyed(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with a ``row_key`` of its own for every row, and their texts with that key as doc_id.
+def _keyed(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """``docs`` with a key of its own for every row, their texts with that key as doc_id, and the key's name.
 
     Ids may be missing or repeated.  The keys are stored, so that every later read finds the same ones.
     """
-    path = scratch_path(spark, "keyed")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    path, key = scratch_path(spark, "keyed"), "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
     keyed = spark.read.parquet(path)
-    return keyed, keyed.select(F.col("row_key").alias("doc_id"), "text")
+    return keyed, keyed.select(F.col(key).alias("doc_id"), "text"), key
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; null and empty texts are judged as texts without words."""
     prepare(spark)
     model = quality.fit_quality(docs, text_table(spark, folder, "labels"))
     return docs.filter(quality.quality_score(model) >= quality.THRESHOLD)
@@ -37,29 +39,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates, one row: that with the smallest id, or any where none has an id."""
     prepare(spark)
-    keyed, texts = _keyed(spark, docs)
-    groups = near_duplicates.near_duplicates(texts).select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    keyed, texts, key = _keyed(spark, docs)
+    groups = near_duplicates.near_duplicates(texts).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key]
+    kept = keyed.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(first.alias(key))
+    return keyed.join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not repeat the benchmark."""
     benchmark = text_table(spark, folder, "benchmark")
-    keyed, texts = _keyed(spark, docs)
-    dropped = decontamination.contamination(texts, benchmark).filter("contaminated").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
+    keyed, texts, key = _keyed(spark, docs)
+    dropped = decontamination.contamination(texts, benchmark).filter("contaminated").select(F.col("doc_id").alias(key))
+    return keyed.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
+    """All documents, with personal data replaced by its kind; null and empty texts stay as they are."""
     prepare(spark)
     return pii.redact_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
+    """Where each piece of every document lies in the training sequences; a null or empty text is one piece, its end token."""
     prepare(spark)
     return packing.pack(packing.pieces(docs, packing.read_ranks())).drop("ids")
 
