@@ -1 +1 @@
-"""Readers and writers: landed record tables, snapshots, CSV files, paged services."""
+"""Readers and writers: landed record tables, snapshots, CSV files, tables of changes."""
