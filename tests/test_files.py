@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 from vitals.operators import daily as D
 from vitals.operators import store as S
 from vitals.plans.daily import daily_from_history
-from vitals.plans.ingest import store_facts
+from vitals.plans.ingest import read_daily, store_facts
 from vitals.sources import csv as C
 from vitals.sources import snapshots as SN
 from vitals.sources.tables import read_landings
@@ -123,7 +123,7 @@ def test_stream_restart_equals_batch(spark):
     cols = [c for c in S.STORE_COLUMNS if c != "payload_json"]
     assert store.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(store.select(*cols)).count() == 0
-    daily = spark.read.parquet(f"{out}/daily").select(*D.DAILY_COLUMNS)
+    daily = read_daily(spark, out)
     rebuilt = D.build_daily(store_facts(batch, read_landings(spark, folder)))
     assert daily.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(daily).count() == 0
 
@@ -160,7 +160,7 @@ def test_stream_over_several_micro_batches_moves_dates(spark):
     out = tempfile.mkdtemp() + "/stream"
     ST.run_stream(spark, folder, out, build=True, buckets=4, files_per_trigger=1)
     assert spark.read.parquet(f"{out}/envelopes").select("epoch").distinct().count() == 2
-    daily = spark.read.parquet(f"{out}/daily").select("subject_id", "date", "cycle_strain").collect()
+    daily = read_daily(spark, out).select("subject_id", "date", "cycle_strain").collect()
     got = sorted((r["subject_id"], str(r["date"]), r["cycle_strain"]) for r in daily)
     assert got == [("s1", "2025-12-03", 2.0), ("s2", "2025-12-01", 9.0), ("s3", "2025-12-06", 4.0)]
 
@@ -177,7 +177,7 @@ def test_stream_in_several_micro_batches_equals_batch(spark):
     cols = [c for c in S.STORE_COLUMNS if c != "payload_json"]
     assert store.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(store.select(*cols)).count() == 0
-    daily = spark.read.parquet(f"{out}/daily").select(*D.DAILY_COLUMNS)
+    daily = read_daily(spark, out)
     rebuilt = D.build_daily(store_facts(batch, source))
     assert daily.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(daily).count() == 0
     assert spark.read.parquet(f"{out}/envelopes").select("epoch").distinct().count() == 3

@@ -81,7 +81,7 @@ def pull_from_source(spark: SparkSession, folder: str, out: str | None = None) -
     append_new(spark, log, f"{out}/fetch_log", P.SCAN)
 
     if changes.is_empty(spark, f"{out}/store"):
-        changes.write_changes(spark, record_store(spark, folder).select(*STORE_KEY, "updated_at", "payload_json"), f"{out}/store", "base")
+        changes.write_table(spark, record_store(spark, folder).select(*STORE_KEY, "updated_at", "payload_json"), f"{out}/store")
     store = changes.read_current(spark, f"{out}/store", STORE_KEY, STORED)
     fetched = records.withColumns({"record_id": sent_record_key(), "updated_at": parse_utc(F.get_json_object("record_json", "$.updated_at"))})
     fetched = fetched.filter("record_id IS NOT NULL").withColumnRenamed("record_json", "payload_json")
@@ -90,6 +90,7 @@ def pull_from_source(spark: SparkSession, folder: str, out: str | None = None) -
     runs = replies.select("run_id").distinct().join(inserts, "run_id", "left").fillna(0, ["inserted"])
     append_new(spark, runs, f"{out}/run_inserts", ("run_id",))
     changes.write_changes(spark, merged.filter("outcome <> 'kept'").select(*STORE_KEY, "updated_at", "payload_json"), f"{out}/store")
+    changes.compact_if_many(spark, f"{out}/store", STORE_KEY, STORED)
     return merged.select("endpoint", "subject_id", "record_id", "outcome", "updated_at", "payload_json")
 
 

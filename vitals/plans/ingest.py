@@ -15,7 +15,7 @@ Output layout under ``out``::
     store/          endpoint=<kind>/  one row per record key
     run_log/        one row per run
     run_inserts/    per run, the number of keys it stored first
-    daily/          date=<d>/  the daily table (pull-and-build, backfill)
+    daily/          the daily table, each version beside the old one (pull-and-build, backfill)
     daily_full/, daily_v1/   the CSV hand-off files
 """
 
@@ -30,11 +30,14 @@ from vitals.operators import daily as D
 from vitals.operators import store as S
 from vitals.operators.records import distinct_landings
 from vitals.session import ensure_utc, scratch_path
+from vitals.sources import changes
 from vitals.sources import csv as C
 from vitals.sources import snapshots as SN
 from vitals.sources.tables import Landings, read_landings, read_page_fetches, read_run_events
 
 PULL_SERVICES = ("pull", "pull_and_build")
+#: Key of the daily table.
+DAY = ("subject_id", "date")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -80,13 +83,13 @@ def apply_to_store(spark: SparkSession, landings: Landings, out: str) -> DataFra
     return read_back(spark, f"{out}/store", store.schema).select(*S.STORE_COLUMNS)
 
 
-def keys_first_stored_by(log: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per run, how many record keys it stored first; 0 for a run that brought nothing new."""
+def keys_first_stored_by(log: DataFrame, batches: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Per run, how many record keys it stored first; 0 for a run that brought nothing new or landed no batch."""
     first = log.groupBy(*S.STORE_KEY).agg(
         F.min_by("batch_id", F.struct("ingested_at", "batch_id", "pos")).alias("batch_id")
     )
     counts = first.join(batches, "batch_id").groupBy("run_id").agg(F.count(F.lit(1)).alias("new_records"))
-    return batches.select("run_id").distinct().join(counts, "run_id", "left").fillna(0, ["new_records"])
+    return (batches if runs is None else runs).select("run_id").distinct().join(counts, "run_id", "left").fillna(0, ["new_records"])
 
 
 def store_facts(store: DataFrame, schemas: Landings) -> D.KindFacts:
@@ -98,25 +101,19 @@ def store_facts(store: DataFrame, schemas: Landings) -> D.KindFacts:
 def write_daily_outputs(spark: SparkSession, daily: DataFrame, out: str) -> None:
     """Replace the daily table, then the CSV hand-off files.
 
-    ``daily`` comes from the record store, never from the table itself, so a
-    date that its records have left disappears, and a write that was cut off
-    is made good by the next run.
+    ``daily`` comes from the record store, so a date that its records have left
+    disappears.  The new version lies beside the old one, which stays current
+    until the new one is complete: a write that was cut off changes nothing.
     """
-    (
-        daily.repartition("date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("date")
-        .parquet(f"{out}/daily")
-    )
-    stored = read_back(spark, f"{out}/daily", daily.schema).select(*D.DAILY_COLUMNS)
+    changes.write_table(spark, daily.repartitionByRange("date", "subject_id"), f"{out}/daily")
+    stored = read_daily(spark, out)
     C.write_daily_full(stored, f"{out}/daily_full")
     C.write_daily_v1(spark, stored, f"{out}/daily_v1")
 
 
 def read_daily(spark: SparkSession, out: str) -> DataFrame:
     schema = ", ".join(f"{c} {D.daily_type(c)}" for c in D.DAILY_COLUMNS)
-    return spark.read.schema(schema).parquet(f"{out}/daily").select(*D.DAILY_COLUMNS)
+    return changes.read_current(spark, f"{out}/daily", DAY, schema)
 
 
 def ingest_runs(spark: SparkSession, folder: str, services=PULL_SERVICES, out: str | None = None, build: bool = False):
@@ -136,7 +133,7 @@ def ingest_runs(spark: SparkSession, folder: str, services=PULL_SERVICES, out: s
     SN.write_snapshots(mine, f"{out}/snapshots")
     store = apply_to_store(spark, mine, out)
     runs.write.mode("overwrite").parquet(f"{out}/run_log")
-    keys_first_stored_by(read_back(spark, f"{out}/envelopes", S.all_envelopes(mine).schema), batches).write.mode("overwrite").parquet(
+    keys_first_stored_by(read_back(spark, f"{out}/envelopes", S.all_envelopes(mine).schema), batches, runs).write.mode("overwrite").parquet(
         f"{out}/run_inserts"
     )
     if build:
@@ -144,6 +141,14 @@ def ingest_runs(spark: SparkSession, folder: str, services=PULL_SERVICES, out: s
     return out, store
 
 
+def logged_fetches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the audit rows of all logged requests to the fetch log and return the log; rows that it holds are not added again."""
+    out = out.rstrip("/") if out else scratch_path(spark, "audit")
+    rows = A.fetch_log(read_page_fetches(spark, folder))
+    append_new(spark, rows, f"{out}/fetch_log", ("run_id", "endpoint", "window_start", "window_end"))
+    return read_back(spark, f"{out}/fetch_log", rows.schema)
+
+
 def pull(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Routine ingest of every pull run; returns the record store."""
     return ingest_runs(spark, folder, PULL_SERVICES, out)[1]
@@ -224,9 +229,7 @@ def backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
     build = ranges.where(F.get_json_object("params_json", "$.build_daily") == F.lit("true")).where(F.col("error").isNull())
     last = F.to_date(F.col("range_end") - F.expr("INTERVAL '0.000001' SECOND"))
     days = build.select("subject_id", F.explode(F.sequence(F.to_date("range_start"), last)).alias("date"))
-    if path_exists(spark, f"{out}/daily"):
-        days = days.union(read_daily(spark, out).select("subject_id", "date"))
-    days = days.distinct().checkpoint()
+    days = days.union(read_daily(spark, out).select("subject_id", "date")).distinct().checkpoint()
     daily = D.build_daily(store_facts(store, all_landings)).join(days, ["subject_id", "date"], "left_semi")
     write_daily_outputs(spark, daily.select(*D.DAILY_COLUMNS), out)
     return logged.select(*A.FETCH_LOG_COLUMNS)

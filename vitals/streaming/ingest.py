@@ -29,8 +29,9 @@ from vitals import KINDS
 from vitals.operators import audit as A
 from vitals.operators import daily as D
 from vitals.operators import store as S
-from vitals.plans.ingest import path_exists, store_facts
+from vitals.plans.ingest import DAY, path_exists, read_daily, store_facts
 from vitals.session import ensure_utc, scratch_path
+from vitals.sources import changes
 from vitals.sources.tables import Landings, read_landings, read_page_fetches, record_table_name
 
 DEFAULT_BUCKETS = 16
@@ -93,6 +94,9 @@ class MicroBatchIngest:
         windows = self.page_fetches.join(batches, "batch_id", "left_semi").select(*A.WINDOW_KEY).distinct()
         requests = self.page_fetches.join(windows, list(A.WINDOW_KEY), "left_semi")
         logged = A.fetch_log(requests).join(batches.withColumnRenamed("batch_id", "raw_path"), "raw_path", "left_semi")
+        if path_exists(spark, f"{out}/fetch_log"):
+            known = spark.read.schema("raw_path string, epoch int").parquet(f"{out}/fetch_log").where(F.col("epoch") != F.lit(int(epoch_id)))
+            logged = logged.join(known.select("raw_path"), "raw_path", "left_anti")
         self._overwrite_partitions(logged.withColumn("epoch", F.lit(int(epoch_id))), f"{out}/fetch_log", ("epoch",))
 
         buckets = sorted({b for _, b in touched})
@@ -112,38 +116,18 @@ class MicroBatchIngest:
             self._refresh_daily(buckets, written.select("subject_id").distinct())
 
     def _refresh_daily(self, buckets, subjects: DataFrame) -> None:
-        """Rewrite the date partitions whose rows changed for the touched subjects.
+        """Add the touched subjects' days, rebuilt from the store, to the daily table.
 
-        Every date of a touched subject is rebuilt from the store; only dates
-        whose rows differ from the stored table are rewritten, each with the
-        other subjects' rows of that date kept.  A date left without rows is
-        overwritten empty, so it vanishes from the table.
+        Days that a subject no longer has leave the table.  Other subjects'
+        rows are neither read nor written, and a stop half-way changes nothing.
         """
-        spark, out = self.spark, self.out
-        store = spark.read.parquet(f"{out}/store").where(F.col("bucket").isin(buckets)).drop("bucket")
+        spark, path = self.spark, f"{self.out}/daily"
+        store = spark.read.parquet(f"{self.out}/store").where(F.col("bucket").isin(buckets)).drop("bucket")
         store = store.join(subjects, "subject_id", "left_semi")
-        fresh = D.build_daily(store_facts(store, self.schemas))
-        path = f"{out}/daily"
-        if path_exists(spark, path):
-            stored = spark.read.schema(fresh.schema).parquet(path).select(*D.DAILY_COLUMNS)
-        else:
-            stored = spark.createDataFrame([], fresh.schema)
-        old = stored.join(subjects, "subject_id", "left_semi")
-        changed = fresh.exceptAll(old).unionByName(old.exceptAll(fresh)).select("date").distinct()
-        dates = sorted(r["date"] for r in changed.collect())
-        if not dates:
-            return
-        kept = stored.where(F.col("date").isin(dates)).join(subjects, "subject_id", "left_anti")
-        merged = kept.unionByName(fresh.where(F.col("date").isin(dates)))
-        staged = scratch_path(spark, "daily-stage")
-        merged.write.parquet(staged)
-        rows = spark.read.schema(fresh.schema).parquet(staged)
-        self._overwrite_partitions(rows.repartition("date"), path, ("date",))
-        present = {r["date"] for r in rows.select("date").distinct().collect()}
-        empty = spark.createDataFrame([], fresh.drop("date").schema)
-        for d in dates:
-            if d not in present:
-                empty.write.mode("overwrite").parquet(f"{path}/date={d.isoformat()}")
+        fresh = D.build_daily(store_facts(store, self.schemas)).checkpoint()
+        gone = read_daily(spark, self.out).select(*DAY).join(subjects, "subject_id", "left_semi").join(fresh.select(*DAY), list(DAY), "left_anti")
+        changes.write_changes(spark, fresh, path, gone=gone)
+        changes.compact_if_many(spark, path, DAY, fresh.schema)
 
 
 def run_stream(
@@ -193,7 +177,4 @@ def stream_ingest(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 def stream_daily_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The daily table maintained by the stream, after all available landings."""
-    path = run_stream(spark, folder, out, build=True)
-    if not path_exists(spark, f"{path}/daily"):
-        return D.build_daily(store_facts(read_store(spark, path).limit(0), read_landings(spark, folder)))
-    return spark.read.parquet(f"{path}/daily").select(*D.DAILY_COLUMNS)
+    return read_daily(spark, run_stream(spark, folder, out, build=True))
