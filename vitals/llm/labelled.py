@@ -11,6 +11,11 @@ def fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def share_of(column: str, rows: int, total: int) -> Column:
+    """Keeps about ``rows`` of ``total`` rows by a hash of their value, the same ones in every run; all if there are no more."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 30)) < int((1 << 30) * min(1.0, rows / max(total, 1)))
+
+
 def sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, rows: int) -> DataFrame:
     """Texts of up to ``rows`` labelled documents outside the held-out fold, with ``label`` as 0 or 1.
 

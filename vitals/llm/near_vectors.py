@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitals.llm.components import components
+from vitals.llm.labelled import share_of
 from vitals.llm.tables import text_table
 
 #: Cosine of a link.
@@ -79,9 +80,10 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def fit_pivots(vectors: DataFrame, total: int) -> np.ndarray:
-    """Pivots from a sample of distinct ``vector`` values, in the order of a hash, so that every run finds the same."""
+    """Pivots from a bounded sample of distinct ``vector`` values, chosen and ordered by a hash, so that every run finds the same."""
     most = min(MOST_PIVOTS, max(FEWEST_PIVOTS, int(math.sqrt(total))))
-    sample = vectors.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(4 * most).toArrow()["vector"].combine_chunks()
+    sample = vectors.filter(share_of("vector", 4 * most, total)).select("vector", F.xxhash64("vector", F.lit(1)).alias("rank"))
+    sample = sample.toArrow().sort_by("rank")["vector"].combine_chunks()
     size = max(sample.value_lengths().to_pylist(), default=1)
     return choose_pivots(directions(sample, size), most)
 

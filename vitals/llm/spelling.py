@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitals.llm import text_arrays as ta
+from vitals.llm.labelled import share_of
 
 #: Words are counted from this length and this number of occurrences on.
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: A form is at least this many times as frequent as the word that it explains.
 FORM_RATIO = 2
-#: Words that the upper levels of the trees are fitted on, at most, and words for each part.
+#: Words that the upper levels of the trees are fitted on, about so many at most, and words for each part.
 SAMPLE_WORDS, PART_WORDS = 200_000, 20_000
 #: Points in the smallest branches.
 LEAF_WORDS = 256
@@ -188,7 +189,7 @@ def fit_parts(words: DataFrame) -> dict[int, tuple[Branch, int]]:
     everything between the splits, so that they hold the words not sampled too.
     """
     total = words.count()
-    sample = [r.word for r in words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect()]
+    sample = [r.word for r in words.filter(share_of("word", SAMPLE_WORDS, total)).select("word").collect()]
     size = max(1, int(PART_WORDS * len(sample) / max(total, 1)))
     trees, part = {}, 0
     for length in sorted({len(w) for w in sample}):
