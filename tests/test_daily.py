@@ -1,5 +1,8 @@
 """Daily table: the one-day example, key and date fallbacks, collapse and workout totals."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +158,48 @@ def test_range_bounds_are_half_open(spark):
     )
     rows = daily_from_landings(ls, "2025-12-01T00:00:00Z", "2025-12-02T00:00:00Z").collect()
     assert [str(r["date"]) for r in rows] == ["2025-12-01"]
+
+
+def busy_dates(spark, seed=5):
+    """Made-up cycles, many on each of two dates, of which some have no recovery, sleep or metric of their own."""
+    rng = random.Random(seed)
+    some = lambda *names: {n: float(rng.randrange(1, 99)) for n in names if rng.random() < 0.4}
+    cycles, recoveries, sleeps = [], [], []
+    for subject in ("a", "b", "c", "d"):
+        for day in ("2025-12-01", "2025-12-02"):
+            for k in range(rng.randrange(1, 9)):
+                id, at = f"{subject}{day[-1]}{k}", f"{day}T0{rng.randrange(4)}:00:00Z"
+                cycles.append(cycle(id, at, subject=subject, score=some("strain", "kilojoule", "average_heart_rate"), pos=len(cycles)))
+                if rng.random() < 0.5:
+                    recoveries.append(landing(subject, cycle_id=id, score=some("recovery_score", "hrv_rmssd_milli", "spo2_percentage"), pos=len(recoveries)))
+                if rng.random() < 0.5:
+                    sleeps.append(landing(subject, id=f"s{id}", cycle_id=id, start=at, nap=False, score=some("respiratory_rate", "sleep_efficiency_percentage"), pos=len(sleeps)))
+            if rng.random() < 0.7:
+                recoveries.append(landing(subject, created_at=f"{day}T09:00:00Z", score=some("recovery_score", "hrv_rmssd_milli", "spo2_percentage"), pos=len(recoveries)))
+                sleeps.append(landing(subject, id=f"f{subject}{day}", start=f"{day}T05:00:00Z", nap=False, score=some("respiratory_rate", "sleep_efficiency_percentage"), pos=len(sleeps)))
+    return D.history_versions(landings(spark, cycle=cycles, recovery=recoveries, sleep=sleeps))
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_collapse_takes_first_value_in_cycle_order(spark, seed):
+    v = busy_dates(spark, seed)
+    want = {}
+    for r in sorted(D.cycle_facts(v.cycles, v.sleeps, v.recoveries).collect(), key=lambda r: (r["cycle_start"], r["cycle_id"])):
+        day = want.setdefault((r["subject_id"], r["date"]), dict.fromkeys(D.COLLAPSE_METRICS))
+        day.update({c: r[c] for c in D.COLLAPSE_METRICS if day[c] is None})
+    got = D.collapse_daily(v.cycles, v.sleeps, v.recoveries).collect()
+    assert len(got) == len(want)
+    assert {(r["subject_id"], r["date"]): {c: r[c] for c in D.COLLAPSE_METRICS} for r in got} == want
+
+
+def test_cycles_are_collapsed_before_they_move_by_date(spark):
+    v = busy_dates(spark)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = D.build_daily(v)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = [plan[i + 1 : i + 3] for i, line in enumerate(plan) if re.search(r"Exchange hashpartitioning\(subject_id#\d+, (date#\d+|_groupingexpression#\d+),", line)]
+    assert len(moved) >= 4
+    assert all(any("Aggregate(" in line and "partial_" in line for line in below) for below in moved), moved

@@ -3,14 +3,16 @@
 Plan shape: each kind is first reduced to one row per join key (a record's
 chosen version, a cycle's main sleep, a cycle's recovery), so every join is
 one-to-one on the left and nothing multiplies.  The cycle-keyed joins share
-the key (subject_id, cycle_id) and the date-keyed fallbacks, the collapse and
-the workout join share (subject_id, date); Spark keeps the partitioning
-between them instead of shuffling again.
+the key (subject_id, cycle_id).  Cycles are collapsed before anything moves by
+date, so a date with very many cycles costs no more than others; the collapse,
+the date-keyed fallbacks and the workout join then share (subject_id, date),
+and Spark keeps the partitioning between them instead of shuffling again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -281,21 +283,34 @@ def cycle_base(cycles: DataFrame) -> DataFrame:
     return cycles.where(F.col("cycle_start").isNotNull()).select(*CYCLE_COLUMNS)
 
 
+def matched_cycles(cycles: DataFrame, sleeps: DataFrame | None, recoveries: DataFrame | None) -> DataFrame:
+    """Each cycle with the recovery (``rk``) and main sleep (``sk``) that name it, null without one."""
+    out = cycle_base(cycles)
+    if recoveries is not None:
+        out = out.join(recovery_by_cycle(recoveries), ["subject_id", "cycle_id"], "left")
+    if sleeps is not None:
+        out = out.join(main_sleep_by_cycle(sleeps), ["subject_id", "cycle_id"], "left")
+    return out
+
+
+def date_fallbacks(sleeps: DataFrame | None, recoveries: DataFrame | None) -> list[DataFrame]:
+    """Per subject and date, the recovery (``rl``) and the main sleep (``sl``) that name no cycle."""
+    found = [] if recoveries is None else [latest_recovery_per_date(recoveries)]
+    return found if sleeps is None else [*found, main_sleep_by_date(sleeps)]
+
+
 def cycle_facts(cycles: DataFrame, sleeps: DataFrame | None, recoveries: DataFrame | None) -> DataFrame:
     """Wide cycle-grain table: each cycle with its recovery and its main sleep.
 
     A key match wins; only cycles without one take the date fallback.  Every
     cycle gives exactly one row.  Missing inputs give typed NULL columns.
+    Both fallbacks come in one join, which adaptive execution can split where
+    a date holds very many cycles.
     """
-    out = cycle_base(cycles)
-    if recoveries is not None:
-        out = out.join(recovery_by_cycle(recoveries), ["subject_id", "cycle_id"], "left")
-    if sleeps is not None:
-        out = out.join(main_sleep_by_cycle(sleeps), ["subject_id", "cycle_id"], "left")
-    if recoveries is not None:
-        out = out.join(latest_recovery_per_date(recoveries), ["subject_id", "date"], "left")
-    if sleeps is not None:
-        out = out.join(main_sleep_by_date(sleeps), ["subject_id", "date"], "left")
+    out = matched_cycles(cycles, sleeps, recoveries)
+    fallbacks = date_fallbacks(sleeps, recoveries)
+    if fallbacks:
+        out = out.join(reduce(lambda a, b: a.join(b, ["subject_id", "date"], "full"), fallbacks), ["subject_id", "date"], "left")
 
     typed = {c: "string" for c in ("recovery_record_id", "sleep_id", "sleep_score_state")}
     typed.update({"score_user_calibrating": "boolean", "nap": "boolean", "sleep_needed_baseline_milli": "bigint"})
@@ -318,18 +333,46 @@ def cycle_facts(cycles: DataFrame, sleeps: DataFrame | None, recoveries: DataFra
 # ------------------------------------------------------------------ collapse
 
 
-def collapse_daily(facts: DataFrame, sum_cols=()) -> DataFrame:
-    """One row per subject and date: each metric's first non-null value in cycle order.
+def collapse_daily(cycles: DataFrame, sleeps: DataFrame | None, recoveries: DataFrame | None) -> DataFrame:
+    """One row per subject and date: each metric's first non-null value among its ``cycle_facts``.
 
     Cycle order is (cycle_start, cycle_id).  Nulls are skipped per column, so
-    one row can combine values of different cycles.  ``min_by`` aggregates
-    combine partially before the shuffle, so a date with many cycles costs
-    no more than a few.
+    one row can combine values of different cycles.
+
+    Cycles never move by date: each task first cuts its own to one row per
+    date, holding every metric's first value with its place in the order, and
+    the first place that is open to the date fallback.  The fallbacks join
+    those rows, and count where the open place comes before the value's.
     """
-    order = F.struct("cycle_start", "cycle_id")
-    aggs = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in COLLAPSE_METRICS]
-    aggs += [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sum_cols]
-    return facts.groupBy("subject_id", "date").agg(*aggs)
+    place = F.struct("cycle_start", "cycle_id")
+    sides = {}
+    if recoveries is not None:
+        sides |= {c: ("rk", "rl") for c in RECOVERY_COLUMNS}
+    if sleeps is not None:
+        sides |= {c: ("sk", "sl") for c in SLEEP_COLUMNS}
+    absent = {*RECOVERY_COLUMNS, *SLEEP_COLUMNS} - set(sides)
+    kept = [c for c in COLLAPSE_METRICS if c not in absent]
+
+    def first(c: str) -> Column:
+        value = F.col(f"{sides[c][0]}.{c}" if c in sides else c)
+        return F.min(F.when(value.isNotNull(), F.struct(place.alias("place"), value.alias("value")))).alias(f"_{c}")
+
+    open_places = [F.min(F.when(F.col(keyed).isNull(), place)).alias(f"_open_{dated}") for keyed, dated in sorted(set(sides.values()))]
+    days = matched_cycles(cycles, sleeps, recoveries).groupBy("subject_id", "date").agg(*[first(c) for c in kept], *open_places)
+    for fallback in date_fallbacks(sleeps, recoveries):
+        days = days.join(fallback, ["subject_id", "date"], "left")
+
+    def chosen(c: str) -> Column:
+        if c in absent:
+            return F.lit(None).cast(daily_type(c)).alias(c)
+        value = F.col(f"_{c}.value")
+        if c in sides:
+            dated = sides[c][1]
+            earlier = F.col(f"_{c}").isNull() | (F.col(f"_open_{dated}") < F.col(f"_{c}.place"))
+            value = F.when(F.col(f"_open_{dated}").isNotNull() & F.col(f"{dated}.{c}").isNotNull() & earlier, F.col(f"{dated}.{c}")).otherwise(value)
+        return value.alias(c)
+
+    return days.select("subject_id", "date", *[chosen(c) for c in COLLAPSE_METRICS])
 
 
 # ------------------------------------------------------------------ workouts
@@ -411,6 +454,6 @@ def join_workouts(daily: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def build_daily(facts: KindFacts) -> DataFrame:
-    """Cycle facts, collapsed per date, with the date's workouts joined after collapsing."""
-    wide = cycle_facts(facts.cycles, facts.sleeps, facts.recoveries)
-    return join_workouts(collapse_daily(wide), workout_daily(facts.workouts))
+    """Cycles with their recovery and sleep, collapsed per date, with the date's workouts joined after collapsing."""
+    days = collapse_daily(facts.cycles, facts.sleeps, facts.recoveries)
+    return join_workouts(days, workout_daily(facts.workouts))

@@ -85,7 +85,8 @@ def cycle_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def collapsed_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Cycle facts collapsed to one row per subject and date."""
-    return D.collapse_daily(cycle_facts(spark, folder))
+    v = _versions(spark, folder)
+    return D.collapse_daily(v.cycles, v.sleeps, v.recoveries)
 
 
 def daily_with_workouts(spark: SparkSession, folder: str) -> DataFrame:
