@@ -52,6 +52,16 @@ def test_latest_snapshot_may_be_empty(spark):
         SN.scan_latest_snapshot(spark, root, ["cycle", "sleep"]).collect()
 
 
+def test_older_snapshots_are_not_opened(spark):
+    root = tempfile.mkdtemp()
+    # Not a gzip file, made up so that opening it fails.
+    write(root, "s1/cycle/cycle_1.json.gz", "broken")
+    write(root, "s1/cycle/cycle_[2] x.json", '[{"id": "new"}]')
+    out = SN.scan_latest_snapshot(spark, root, ["cycle"])
+    assert [tuple(r) for r in out.collect()] == [("s1", "cycle", "cycle_[2] x.json", 0, '{"id":"new"}')]
+    assert len(out.inputFiles()) == 1
+
+
 def test_union_ranks_by_file_then_position(spark):
     root = tempfile.mkdtemp()
     write(root, "b.json", '[{"id": "b0", "subject_id": "s"}]')

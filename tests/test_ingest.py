@@ -5,7 +5,9 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from tests.builders import landing, landings
 from tests.conftest import data_dir
+from vitals.operators import store as S
 from vitals.plans import ingest
 
 TABLES = ("cycle_records", "sleep_records", "recovery_records", "workout_records", "run_events")
@@ -30,16 +32,35 @@ def test_interrupted_backfill_ends_like_a_fresh_one(spark, tmp_path):
     # A write of the daily table that was stopped half-way leaves a folder without its mark.
     ingest.read_daily(spark, resumed).limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{resumed}/daily/00000007-base")
     assert not ingest.read_daily(spark, resumed).isEmpty()
-    first = spark.read.parquet(f"{resumed}/store").count()
+    first = ingest.read_store(spark, resumed).count()
     log = ingest.backfill(spark, whole, resumed)
     want = ingest.backfill(spark, whole, fresh)
     assert log.select("run_id", "endpoint", "window_start", "ok").exceptAll(want.select("run_id", "endpoint", "window_start", "ok")).isEmpty()
-    a, b = (spark.read.parquet(f"{path}/store") for path in (resumed, fresh))
-    assert a.exceptAll(b.select(a.columns)).isEmpty() and b.exceptAll(a.select(b.columns)).isEmpty()
+    a, b = (ingest.read_store(spark, path) for path in (resumed, fresh))
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     a, b = (ingest.read_daily(spark, path) for path in (resumed, fresh))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert not b.isEmpty()
-    assert first < spark.read.parquet(f"{resumed}/store").count()
+    assert first < ingest.read_store(spark, resumed).count()
+
+
+def test_store_grows_by_the_keys_of_each_ingest(spark, tmp_path):
+    out = str(tmp_path)
+    night = lambda id, batch, minutes, updated, **more: landing("s", batch, id=id, minutes=minutes, updated_at=updated, **more)
+    arrivals = [
+        [night("a", "b1", 0, "2025-12-01T08:00:00Z"), night("b", "b1", 0, "2025-12-01T08:00:00Z", pos=1)],
+        [night("a", "b3", 20, "2025-12-01T09:00:00Z"), night("c", "b3", 20, None, pos=1)],
+        # Landed between the others but ingested last: newer than both versions of "a".
+        [night("a", "b2", 10, "2025-12-01T10:00:00Z")],
+    ]
+    rows, sizes = [], []
+    for sleeps in arrivals:
+        rows += sleeps
+        store = ingest.apply_to_store(spark, landings(spark, sleep=sleeps), out)
+        want = S.upsert_store(S.all_envelopes(landings(spark, sleep=rows))).select(store.columns)
+        assert sorted(map(str, store.collect())) == sorted(map(str, want.collect()))
+        sizes.append(spark.read.parquet(f"{out}/store/{len(sizes) + 1:08d}-change").count())
+    assert sizes == [2, 2, 1]
 
 
 def test_runs_without_new_keys_count_zero(spark):

@@ -3,7 +3,7 @@
 A run's fetched pages are recorded in the request log; its batches are the
 landings whose ``batch_id`` the log names.  An ingest appends audit rows,
 lands every batch as a snapshot, appends envelopes to the envelope log and
-derives the record store from that log.  Because the store is a function of
+derives the keys that it brought in the record store from that log.  Because the store is a function of
 the set of distinct envelopes (see ``vitals.operators.store``), re-running
 an ingest, or running its batches in any grouping, leaves it unchanged.
 
@@ -12,7 +12,7 @@ Output layout under ``out``::
     fetch_log/      audit rows, one per run, kind and window (append-only)
     snapshots/      endpoint=<kind>/batch_id=<id>/  one JSON array per batch
     envelopes/      endpoint=<kind>/  every keyed landing (append-only)
-    store/          endpoint=<kind>/  one row per record key
+    store/          one row per record key, as a base and changes; a run writes the keys that it brings
     run_log/        one row per run
     run_inserts/    per run, the number of keys it stored first
     daily/          the daily table, each version beside the old one (pull-and-build, backfill)
@@ -74,13 +74,23 @@ def landings_of(landings: Landings, batches: DataFrame) -> Landings:
 
 
 def apply_to_store(spark: SparkSession, landings: Landings, out: str) -> DataFrame:
-    """Append the landings' envelopes to the log and derive the store from the whole log."""
+    """Append the landings' envelopes to the log and bring the store up to date; returns the store.
+
+    Only keys that the landings hold are derived anew, from all their envelopes
+    in the log, as older landings may arrive later.  Everything else in the
+    store is neither shuffled nor written.
+    """
     envelopes = S.all_envelopes(landings)
     append_new(spark, envelopes, f"{out}/envelopes", ("batch_id", "pos"), ("endpoint",))
     log = read_back(spark, f"{out}/envelopes", envelopes.schema)
-    store = S.upsert_store(log)
-    store.write.mode("overwrite").partitionBy("endpoint").parquet(f"{out}/store")
-    return read_back(spark, f"{out}/store", store.schema).select(*S.STORE_COLUMNS)
+    touched = log.join(envelopes.select(*S.STORE_KEY), list(S.STORE_KEY), "left_semi")
+    changes.write_changes(spark, S.upsert_store(touched).select(*S.STORE_COLUMNS), f"{out}/store")
+    changes.compact_if_many(spark, f"{out}/store", S.STORE_KEY, S.STORE_SCHEMA)
+    return read_store(spark, out)
+
+
+def read_store(spark: SparkSession, out: str) -> DataFrame:
+    return changes.read_current(spark, f"{out}/store", S.STORE_KEY, S.STORE_SCHEMA).select(*S.STORE_COLUMNS)
 
 
 def keys_first_stored_by(log: DataFrame, batches: DataFrame, runs: DataFrame | None = None) -> DataFrame:

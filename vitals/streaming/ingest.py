@@ -157,16 +157,10 @@ def run_stream(
     return out
 
 
-STORE_SCHEMA = (
-    "endpoint string, subject_id string, record_id string, updated_at timestamp, "
-    "ingested_at timestamp, batch_id string, pos int, payload_json string"
-)
-
-
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The stream's store; empty (with its schema) before any micro-batch wrote it."""
     if not path_exists(spark, f"{path}/store"):
-        return spark.createDataFrame([], STORE_SCHEMA)
+        return spark.createDataFrame([], S.STORE_SCHEMA)
     return spark.read.parquet(f"{path}/store").select(*S.STORE_COLUMNS)
 
 
