@@ -73,40 +73,58 @@ def path_templates(paths: DataFrame, depth: int = 3, prior: float = 4.0, distanc
     """Template and share of blocked pages for every path shape of every host.
 
     ``paths``: host, shape, blocked (true, false or null where unknown), one
-    row for each page.  Segments beyond ``depth`` share one template.  A branch
-    stays apart from its siblings if its share lies ``distance`` standard
-    errors or more from that of all pages under their common parent.  Shares
-    are smoothed by ``prior`` pages of which half are blocked; a shape on a
-    branch without known pages has a share of one half.  The tree is checkpointed
-    level by level, which keeps each plan small.  Returns host, shape, template,
+    row for each page.  Templates have ``depth`` segments, and more as long as
+    their known pages differ and any of their paths goes on.  A branch stays
+    apart from its siblings if its share lies ``distance`` standard errors or
+    more from that of all pages under their common parent.  Shares are smoothed
+    by ``prior`` pages of which half are blocked; a shape on a branch without
+    known pages has a share of one half.  The tree is checkpointed level by
+    level, which keeps each plan small.  Returns host, shape, template,
     blocked_share.
     """
     counts = paths.groupBy("host", "shape").agg(F.count("blocked").alias("known"), F.coalesce(F.count_if("blocked"), F.lit(0)).alias("bad")).checkpoint()
-    totals = lambda frame, *keys: frame.groupBy(*keys).agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
+    longest = counts.agg(F.max(F.size("shape"))).first()[0] or 0
+
+    def totals(frame: DataFrame, level: int) -> DataFrame:
+        sums = frame.groupBy("host", "template").agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"), F.max(F.size("shape")).alias("segments"))
+        differ = (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_known"))
+        return sums.withColumn("grows", F.lit(level < depth) | (differ & (F.col("segments") > level)))
+
     tree = counts.withColumns({"template": F.lit(""), "judged": F.lit(True)})
-    for level in range(depth):
+    for level in range(max(depth, longest)):
+        parent = totals(tree, level)
+        if level >= depth and parent.filter("grows").isEmpty():
+            break
         tree = tree.withColumn("segment", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
-        parent = totals(tree, "host", "template")
         branch = tree.groupBy("host", "template", "segment").agg(F.sum("known").alias("branch_known"), F.sum("bad").alias("branch_bad"))
         share = F.col("all_bad") / F.greatest("all_known", F.lit(1))
         error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.col("branch_known"))
         apart = (F.col("branch_known") > 0) & (F.abs(F.col("branch_bad") / F.col("branch_known") - share) >= distance * error)
         name = F.when(apart, F.col("segment")).otherwise("*").alias("name")
-        kept = branch.join(parent, ["host", "template"]).select("host", "template", "segment", name, "branch_known")
-        grown = {"template": F.concat("template", F.lit("/"), "name"), "judged": F.col("judged") & (F.col("branch_known") > 0)}
-        tree = tree.join(kept, ["host", "template", "segment"]).withColumns(grown).drop("name", "segment", "branch_known").checkpoint()
+        kept = branch.join(parent, ["host", "template"]).select("host", "template", "segment", name, "branch_known", "grows")
+        grown = {
+            "template": F.when(F.col("grows"), F.concat("template", F.lit("/"), "name")).otherwise(F.col("template")),
+            "judged": F.col("judged") & (~F.col("grows") | (F.col("branch_known") > 0)),
+        }
+        tree = tree.join(kept, ["host", "template", "segment"]).withColumns(grown).drop("name", "segment", "branch_known", "grows").checkpoint()
     share = F.when(F.col("judged"), (F.col("all_bad") + prior / 2) / (F.col("all_known") + prior)).otherwise(0.5)
-    return tree.join(totals(tree, "host", "template"), ["host", "template"]).select("host", "shape", "template", share.alias("blocked_share"))
+    return tree.join(totals(tree, 0), ["host", "template"]).select("host", "shape", "template", share.alias("blocked_share"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = SITE_RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = SITE_RULES, judged: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, the rule that fits, verdict, template and blocked_share.
 
-    The pages that a rule judges are the known ones from which templates learn.
-    Every row of ``pages`` gets one row, repeated and null ones too.
+    Templates learn from the pages that a rule judges and from ``judged``
+    (page_id, blocked), such as reviewers' decisions; a page judged both ways is
+    blocked.  Every row of ``pages`` gets one row, repeated and null ones too.
     """
     ruled = with_url_parts(pages.select("page_id", "url")).withColumn("ruled", longest_rule(rules)).withColumn("shape", shape("path"))
-    templates = path_templates(ruled.select("host", "shape", (F.col("ruled.verdict") == "block").alias("blocked")))
+    blocked = F.col("ruled.verdict") == "block"
+    known = ruled
+    if judged is not None:
+        known = ruled.join(judged.groupBy("page_id").agg(F.max("blocked").alias("reviewed")), "page_id", "left")
+        blocked = F.coalesce(blocked, "reviewed")
+    templates = path_templates(known.select("host", "shape", blocked.alias("blocked")))
     learned = F.when(F.col("blocked_share") > 0.5, "block").otherwise("allow")
     return ruled.join(templates, ["host", "shape"], "left").select(
         "page_id", "host", "path", "ruled.rule", F.coalesce("ruled.verdict", learned).alias("verdict"), "template", "blocked_share"
