@@ -29,6 +29,13 @@ def _keyed(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame,
     return keyed, keyed.select(F.col(key).alias("doc_id"), "text"), key
 
 
+def _listed(keys: DataFrame) -> DataFrame:
+    """``keys`` written and read again: a short list has a known size then, and Spark need not shuffle the texts to join it."""
+    path = scratch_path(keys.sparkSession, "keys")
+    keys.write.parquet(path)
+    return keys.sparkSession.read.schema(keys.schema).parquet(path)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts; null and empty texts are judged as texts without words."""
     prepare(spark)
@@ -43,7 +50,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     groups = near_duplicates.near_duplicates(texts).select(F.col("doc_id").alias(key), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key]
     kept = keyed.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(first.alias(key))
-    return keyed.join(kept, key, "left_semi").select(docs.columns)
+    return keyed.join(_listed(kept.select(key)), key, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     benchmark = text_table(spark, folder, "benchmark")
     keyed, texts, key = _keyed(spark, docs)
     dropped = decontamination.contamination(texts, benchmark).filter("contaminated").select(F.col("doc_id").alias(key))
-    return keyed.join(dropped, key, "left_anti").select(docs.columns)
+    return keyed.join(_listed(dropped), key, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
