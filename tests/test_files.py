@@ -81,6 +81,20 @@ def test_rank_spans_many_ranges(spark):
     assert sorted(seqs) == list(range(1, len(want) + 1))
 
 
+def packed(spark, files):
+    root = tempfile.mkdtemp() + "/packed"
+    SN.pack_files(spark.createDataFrame(files, SN.PACKED_SCHEMA), root)
+    return root
+
+
+def test_packed_files_are_read_like_single_ones(spark):
+    root = packed(spark, [("a.json", '[{"id": 1}, {"id": 2}]'), ("a.json", '[{"id": 1}, {"id": 2}]'), ("b.json", "[]")])
+    got = sorted(tuple(r) for r in SN.scan_snapshot_records(spark, root, packed=True).collect())
+    assert got == [("a.json", 0, '{"id":1}'), ("a.json", 1, '{"id":2}')]
+    with pytest.raises(Exception, match="bad.json"):
+        SN.scan_snapshot_records(spark, packed(spark, [("bad.json", "{}")]), packed=True).collect()
+
+
 def test_written_snapshots_replace_and_read_back(spark):
     ls = landings(spark, workout=[landing(batch="b1", pos=0, id="w1"), landing(batch="b1", pos=1, id="w2")])
     root = tempfile.mkdtemp() + "/snaps"
