@@ -95,6 +95,15 @@ def test_packed_files_are_read_like_single_ones(spark):
         SN.scan_snapshot_records(spark, packed(spark, [("bad.json", "{}")]), packed=True).collect()
 
 
+def test_latest_of_packed_files(spark):
+    files = [("s1/cycle/cycle_1.json", '[{"id": "old"}]'), ("s1/cycle/cycle_2.json", "[]"), ("s2/cycle/cycle_1.json", '[{"id": "x"}]')]
+    root = packed(spark, files)
+    got = [tuple(r) for r in SN.scan_latest_snapshot(spark, root, ["cycle"], packed=True).collect()]
+    assert got == [("s2", "cycle", "cycle_1.json", 0, '{"id":"x"}')]
+    with pytest.raises(FileNotFoundError, match="sleep"):
+        SN.scan_latest_snapshot(spark, root, ["cycle", "sleep"], packed=True)
+
+
 def test_written_snapshots_replace_and_read_back(spark):
     ls = landings(spark, workout=[landing(batch="b1", pos=0, id="w1"), landing(batch="b1", pos=1, id="w2")])
     root = tempfile.mkdtemp() + "/snaps"
