@@ -104,6 +104,12 @@ def test_latest_of_packed_files(spark):
         SN.scan_latest_snapshot(spark, root, ["cycle", "sleep"], packed=True)
 
 
+def test_union_of_packed_files(spark):
+    root = packed(spark, [("b.json", '[{"id": "b0"}]'), ("a.json", '[{"id": "a0"}, {"id": "a1"}]'), ("c.json", "[]")])
+    got = [(r["file_name"], r["pos"], r["seq"], r["id"]) for r in SN.union_snapshots(spark, root, packed=True).orderBy("seq").collect()]
+    assert got == [("a.json", 0, 1, "a0"), ("a.json", 1, 2, "a1"), ("b.json", 0, 3, "b0")]
+
+
 def test_written_snapshots_replace_and_read_back(spark):
     ls = landings(spark, workout=[landing(batch="b1", pos=0, id="w1"), landing(batch="b1", pos=1, id="w2")])
     root = tempfile.mkdtemp() + "/snaps"
