@@ -110,6 +110,13 @@ def test_union_of_packed_files(spark):
     assert got == [("a.json", 0, 1, "a0"), ("a.json", 1, 2, "a1"), ("b.json", 0, 3, "b0")]
 
 
+def test_many_batches_share_files(spark):
+    root = tempfile.mkdtemp() + "/snaps"
+    SN.write_snapshots(landings(spark, workout=[landing(batch=f"b{i}", pos=0, id=f"w{i}") for i in range(100)]), root)
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(root) for name in names) < 50
+    assert SN.read_written_snapshots(spark, root).select("batch_id").distinct().count() == 100
+
+
 def test_written_snapshots_replace_and_read_back(spark):
     ls = landings(spark, workout=[landing(batch="b1", pos=0, id="w1"), landing(batch="b1", pos=1, id="w2")])
     root = tempfile.mkdtemp() + "/snaps"
