@@ -3,12 +3,14 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import landing, landings
 from tests.conftest import data_dir
 from vitals.operators import store as S
 from vitals.plans import ingest
+from vitals.sources import snapshots as SN
 
 TABLES = ("cycle_records", "sleep_records", "recovery_records", "workout_records", "run_events")
 
@@ -77,3 +79,14 @@ def test_runs_without_new_keys_count_zero(spark):
 def test_fetch_log_only_grows(spark, tmp_path):
     rows = [ingest.logged_fetches(spark, data_dir("sf0.001"), str(tmp_path)).count() for _ in range(2)]
     assert rows[0] == rows[1] > 0
+
+
+def snapshot_files(path):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(f"{path}/snapshots") for name in names)
+
+
+@pytest.mark.parametrize("job", [ingest.pull])
+def test_snapshots_take_fewer_files_than_batches(spark, tmp_path, job):
+    job(spark, data_dir("sf0.001"), str(tmp_path))
+    batches = SN.read_written_snapshots(spark, f"{tmp_path}/snapshots").select("endpoint", "batch_id").distinct().count()
+    assert 0 < snapshot_files(tmp_path) < batches / 2
