@@ -85,7 +85,7 @@ def snapshot_files(path):
     return sum(name.endswith(".parquet") for _, _, names in os.walk(f"{path}/snapshots") for name in names)
 
 
-@pytest.mark.parametrize("job", [ingest.pull, ingest.pull_and_build])
+@pytest.mark.parametrize("job", [ingest.pull, ingest.pull_and_build, ingest.backfill])
 def test_snapshots_take_fewer_files_than_batches(spark, tmp_path, job):
     job(spark, data_dir("sf0.001"), str(tmp_path))
     batches = SN.read_written_snapshots(spark, f"{tmp_path}/snapshots").select("endpoint", "batch_id").distinct().count()
