@@ -1,5 +1,6 @@
 """Snapshot files, CSV hand-off files and the incremental stream."""
 
+import json
 import os
 import tempfile
 
@@ -185,6 +186,14 @@ def _split_tables(spark, source_landings, folder, parts):
             ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(path)
 
 
+def test_a_copied_landing_is_logged_and_landed_once(spark, tmp_path):
+    rows = [landing(batch="b1", pos=p, id=f"w{p}") for p in (0, 1, 1, 0, 2)]
+    S.distinct_envelopes(S.all_envelopes(landings(spark, workout=rows))).write.parquet(f"{tmp_path}/log")
+    assert sorted(r["pos"] for r in spark.read.parquet(f"{tmp_path}/log").collect()) == [0, 1, 2]
+    array = SN.batch_arrays("workout", landings(spark, workout=rows).workout).first()["value"]
+    assert [r["id"] for r in json.loads(array)] == ["w0", "w1", "w2"]
+
+
 def test_stream_over_several_micro_batches_moves_dates(spark):
     from tests.builders import landing, landings, table
 

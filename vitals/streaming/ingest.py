@@ -82,7 +82,7 @@ class MicroBatchIngest:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark, out = self.spark, self.out
-        env = batch.dropDuplicates(["batch_id", "pos"]).withColumn("bucket", subject_bucket(self.buckets))
+        env = S.distinct_envelopes(batch).withColumn("bucket", subject_bucket(self.buckets))
         env = env.withColumn("epoch", F.lit(int(epoch_id)))
         self._overwrite_partitions(env, f"{out}/envelopes", ("endpoint", "bucket", "epoch"))
 
@@ -100,16 +100,11 @@ class MicroBatchIngest:
         self._overwrite_partitions(logged.withColumn("epoch", F.lit(int(epoch_id))), f"{out}/fetch_log", ("epoch",))
 
         buckets = sorted({b for _, b in touched})
-        kinds = sorted({k for k, _ in touched})
-        log = (
-            spark.read.parquet(f"{out}/envelopes")
-            .where(F.col("bucket").isin(buckets) & F.col("endpoint").isin(kinds))
-            .drop("epoch")
-            .dropDuplicates(["batch_id", "pos"])
-        )
-        pairs = spark.createDataFrame(touched, "endpoint string, bucket int")
-        log = log.join(pairs, ["endpoint", "bucket"], "left_semi")
-        store = S.upsert_store(log.drop("bucket")).withColumn("bucket", subject_bucket(self.buckets))
+        mine = F.lit(False)
+        for kind in {k for k, _ in touched}:
+            mine |= (F.col("endpoint") == kind) & F.col("bucket").isin([b for k, b in touched if k == kind])
+        log = spark.read.parquet(f"{out}/envelopes").where(mine)
+        store = S.upsert_store(log).withColumn("bucket", subject_bucket(self.buckets))
         self._overwrite_partitions(store, f"{out}/store", ("endpoint", "bucket"))
 
         if self.schemas is not None:
