@@ -165,6 +165,8 @@ def test_stream_restart_equals_batch(spark):
     out = tempfile.mkdtemp() + "/stream"
     ST.run_stream(spark, folder, out, build=True, buckets=4)
     ST.run_stream(spark, folder, out, build=True, buckets=4)
+    written = [name for part in ("envelopes", "store") for _, _, names in os.walk(f"{out}/{part}") for name in names if name.endswith(".parquet")]
+    assert written and all(name.endswith(".zstd.parquet") for name in written)
     store = spark.read.parquet(f"{out}/store").select(*S.STORE_COLUMNS)
     batch = S.upsert_store(S.all_envelopes(read_landings(spark, folder)))
     cols = [c for c in S.STORE_COLUMNS if c != "payload_json"]

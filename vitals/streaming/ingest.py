@@ -76,6 +76,7 @@ class MicroBatchIngest:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy(*cols)
             .parquet(path)
         )
