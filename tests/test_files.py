@@ -109,6 +109,10 @@ def test_union_of_packed_files(spark):
     root = packed(spark, [("b.json", '[{"id": "b0"}]'), ("a.json", '[{"id": "a0"}, {"id": "a1"}]'), ("c.json", "[]")])
     got = [(r["file_name"], r["pos"], r["seq"], r["id"]) for r in SN.union_snapshots(spark, root, packed=True).orderBy("seq").collect()]
     assert got == [("a.json", 0, 1, "a0"), ("a.json", 1, 2, "a1"), ("b.json", 0, 3, "b0")]
+    plan = SN.union_snapshots(spark, root, packed=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("get_json_object"), "whole records are shuffled to rank them"
+    with pytest.raises(Exception, match="bad.json"):
+        SN.union_snapshots(spark, packed(spark, [("bad.json", "{}")]), packed=True).collect()
 
 
 def test_many_batches_share_files(spark):
