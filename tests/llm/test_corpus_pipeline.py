@@ -47,3 +47,22 @@ def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
     assert texts(corpus_pipeline.keep_one_of_each(spark, frame(copies), folder)) == sorted([(5, twice), (0, unnamed), (9, clean)])
     leaks = [(None, leak()), (3, leak()), (3, clean), (None, other)]
     assert texts(corpus_pipeline.drop_contaminated(spark, frame(leaks), folder)) == sorted([(3, clean), (0, other)])
+
+
+def test_texts_are_not_shuffled_to_drop_rows(spark):
+    """30,000 keys are longer than the limit for broadcasts set here; their bitmaps are not."""
+    folder, name = scratch_path(spark, "tables"), "spark.sql.autoBroadcastJoinThreshold"
+    spark.range(0, 30000, 1, 3).selectExpr("id AS row_key", "concat('text ', id) AS text").write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    keys = keyed.filter("row_key % 3 > 0 OR row_key = 0").select("row_key")
+    before = spark.conf.get(name)
+    spark.conf.set(name, "32k")
+    try:
+        for how, expected in (("left_semi", 20001), ("left_anti", 9999)):
+            rows = corpus_pipeline._picked(keyed, keys, "row_key", how)
+            got = {r.row_key for r in rows.collect()}
+            assert len(got) == expected and all((k % 3 > 0 or k == 0) == (how == "left_semi") for k in got)
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.set(name, before)
